@@ -81,7 +81,8 @@ def bounded_reach(
         if fresh.isEmpty():
             break
         found.append(fresh)
-        visited = cutter(visited.unionByName(fresh.select(*keys)))
+        # Every piece is already checkpointed, so the union stays a shallow plan.
+        visited = visited.unionByName(fresh.select(*keys))
         frontier = fresh
     if not found:
         cutter.release()
