@@ -68,7 +68,10 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
     topics, offsets, clusters = t("topic_inventory"), t("consumer_offsets"), t("kafka_clusters")
     statements, versions, tableflow = t("sql_statements"), t("schema_versions"), t("tableflow_topics")
-    conns = extract.connectors(t("connector_configs"))
+    # Parsed inventories are read by several extractors: materialise them once so the
+    # union below plans over stored rows instead of re-deriving them per branch.
+    conns = extract.connectors(t("connector_configs")).checkpoint(eager=True)
+    statements = statements.checkpoint(eager=True)
     nodes: list[DataFrame] = []
     edges: list[DataFrame] = []
     c = F.col
@@ -126,7 +129,7 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
         c("statement_id"), c("environment_id"), c("cluster_id"),
         _attrs(ksqldb_cluster_id=c("runtime_id"), state=c("state"), sql=c("statement_text")),
     )))
-    ksql = extract.ksql_query_lineage(statements)
+    ksql = extract.ksql_query_lineage(statements).checkpoint(eager=True)
     edges.append(ksql.select(*_edge("ksqldb", c("src_id"), c("dst_id"), c("edge_type"), c("confidence"))))
 
     flink = extract.flink_statement_names(statements)
@@ -135,7 +138,7 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
         c("statement_id"), c("environment_id"),
         attrs=_attrs(sql=c("statement_text"), phase=c("state"), compute_pool_id=c("runtime_id"), principal=c("principal")),
     )))
-    fl = extract.flink_statement_lineage(statements)
+    fl = extract.flink_statement_lineage(statements).checkpoint(eager=True)
     edges.append(fl.select(*_edge("flink", c("src_id"), c("dst_id"), c("edge_type"), c("confidence"))))
     for side in ("src_id", "dst_id"):
         ends = fl.select(F.col(side).alias("nid")).where(c("nid").startswith("confluent:kafka_topic:"))
@@ -166,7 +169,7 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
         display=c("display_name"),
     )))
     edges.append(tf.select(*_edge("tables", c("src_id"), c("node_id"), "materializes")))
-    cat = extract.catalog_table_nodes(tableflow, clusters)
+    cat = extract.catalog_table_nodes(tableflow, clusters).checkpoint(eager=True)
     system = F.when(c("catalog_type") == "UNITY", "databricks").when(c("catalog_type") == "GLUE", "aws").otherwise("google")
     nodes.append(cat.select(*_node(
         "tables", c("node_id"), system, "catalog_table", c("qualified_name"), c("environment_id"), c("cluster_id"),
@@ -174,7 +177,7 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     )))
     edges.append(cat.select(*_edge("tables", c("src_id"), c("node_id"), "materializes")))
 
-    links = reached_table_links(spark, data_dir)
+    links = reached_table_links(spark, data_dir).checkpoint(eager=True)
     seeds = cat.where(c("catalog_type") == "UNITY").select(
         c("qualified_name").alias("source_table"), c("environment_id").alias("env"), c("cluster_id").alias("cl")
     ).dropDuplicates(["source_table"])

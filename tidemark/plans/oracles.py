@@ -1,0 +1,9 @@
+"""Independent statements, in DuckDB SQL, of what some jobs return.
+
+Each entry is plain SQL over the input tables registered as views by their names;
+the tests compare the Spark job with it.
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

@@ -84,7 +84,13 @@ _DDL = {
     ),
 }
 
-SCHEMAS: dict[str, StructType] = {name: StructType.fromDDL(ddl) for name, ddl in _DDL.items()}
+# Declared schemas as DDL text, which Spark's readers take directly.
+SCHEMAS: dict[str, str] = dict(_DDL)
+
+
+def struct_of(name: str) -> StructType:
+    """The declared schema of a table as a ``StructType`` (needs an active session)."""
+    return StructType.fromDDL(SCHEMAS[name])
 
 # The eight inventory tables that lineage extraction reads.
 INVENTORY_TABLES = (

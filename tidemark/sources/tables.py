@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.context import use_utc
-from tidemark.sources.schemas import SCHEMAS
+from tidemark.sources.schemas import SCHEMAS, struct_of
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,7 +24,7 @@ def read_table_checked(spark: SparkSession, data_dir: str, name: str) -> DataFra
     Only the file footers are read for the check; the data scan stays lazy.
     """
     use_utc(spark)
-    declared = SCHEMAS[name]
+    declared = struct_of(name)
     stored = spark.read.parquet(table_path(data_dir, name))
     present = set(stored.columns)
     missing = [f.name for f in declared.fields if f.name not in present]
