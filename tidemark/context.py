@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Time the estate listings were taken; jobs that look back ("last hour") measure from here.
 AS_OF = "2026-11-09 00:00:00"
@@ -37,31 +41,47 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 class RoundCutter:
-    """Keeps the plan of a loop short.
+    """Keeps the plan of a loop short and counts each round's rows.
 
-    Every frame a round produces is checkpointed to the shared checkpoint folder:
-    the next round starts from stored data, not from a plan that doubles each round,
-    and a long loop survives lost executors.
+    A round's frame is persisted, counted (with any extra metrics observed on the
+    same job) and checkpointed to the shared checkpoint folder from the persisted
+    copy, so it is computed once. The next round starts from the checkpoint, not
+    from a plan that grows every round, and a long loop survives lost executors.
     """
 
     def __init__(self, spark: SparkSession):
         checkpoint_dir(spark)
+        self.spark = spark
         self.rounds = 0
-
-    def __call__(self, df: DataFrame) -> DataFrame:
+        self.rows = 0
+        self.metrics: dict = {}
+
+    def _store(self, df: DataFrame, **metrics) -> DataFrame:
+        held = df.persist(StorageLevel.MEMORY_AND_DISK)
+        seen = Observation(f"round-{uuid.uuid4().hex}")
+        exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in metrics.items()]
+        held.observe(seen, *exprs).write.format("noop").mode("overwrite").save()
+        self.metrics = seen.get
+        self.rows = int(self.metrics["rows"])
+        out = held.checkpoint(eager=True)
+        held.unpersist()
+        return out
+
+    def __call__(self, df: DataFrame, **metrics) -> DataFrame:
+        """Store one round; ``metrics`` are aggregate expressions observed while counting."""
         self.rounds += 1
-        return df.checkpoint(eager=True)
+        return self._store(df, **metrics)
 
     def pin(self, df: DataFrame) -> DataFrame:
-        """Checkpoint a loop input once, so no round re-plans how it was computed."""
-        return df.checkpoint(eager=True)
+        """Store a loop input once, so no round re-plans how it was computed."""
+        return self._store(df)
 
     def release(self) -> None:
-        """Nothing is held in memory between rounds; kept for symmetry with ``finish``."""
+        """Nothing stays in memory between rounds; checkpoints are the loop's only state."""
 
     def finish(self, df: DataFrame) -> DataFrame:
-        """Checkpoint the loop's result."""
-        return df.checkpoint(eager=True)
+        """Store the loop's result."""
+        return self._store(df)
 
 
 def output_root(spark: SparkSession) -> str:

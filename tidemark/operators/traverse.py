@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.context import RoundCutter
 
 G = "graph_id"
+# Loop steps planned together between two stored rounds.
+UNROLL = 1
 
 
 def hop_links(edges: DataFrame, direction: str, with_type: bool = False) -> DataFrame:
@@ -78,7 +80,7 @@ def bounded_reach(
         else:
             fresh = fresh.distinct().withColumn("hops", F.lit(hop))
         fresh = cutter(fresh)
-        if fresh.isEmpty():
+        if cutter.rows == 0:
             break
         found.append(fresh)
         # Every piece is already checkpointed, so the union stays a shallow plan.
@@ -116,9 +118,9 @@ def reached_set(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> Data
             .join(visited, keys, "left_anti")
         )
         fresh = cutter(fresh)
-        if fresh.isEmpty():
+        if cutter.rows == 0:
             break
-        visited = cutter(visited.unionByName(fresh))
+        visited = visited.unionByName(fresh)
         frontier = fresh
     return cutter.finish(visited)
 
@@ -160,15 +162,12 @@ def weak_components(spark: SparkSession, pairs: DataFrame) -> DataFrame:
             )
             .select(G, "node_id", F.least("label", F.coalesce("ll", "label")).alias("label"))
         )
-        jumped = cutter(jumped)
-        changed = (
-            jumped.join(labels.withColumnRenamed("label", "old"), [G, "node_id"])
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        flagged = jumped.join(labels.withColumnRenamed("label", "old"), [G, "node_id"]).select(
+            G, "node_id", "label", (F.col("label") != F.col("old")).alias("_changed")
         )
-        labels = jumped
-        if changed == 0:
+        stored = cutter(flagged, changed=F.count_if("_changed"))
+        labels = stored.drop("_changed")
+        if int(cutter.metrics["changed"] or 0) == 0:
             break
     return cutter.finish(labels.withColumnRenamed("label", "component_id"))
 
@@ -177,31 +176,35 @@ def longest_path_depth(spark: SparkSession, nodes: DataFrame, links: DataFrame)
     """Depth of every node: the longest directed path from any root.
 
     ``nodes``: ``(graph_id, node_id)``; ``links``: ``(graph_id, src_id, dst_id)``.
-    Nodes are peeled in rounds: a round takes every node with no incoming edge from
-    a node still present, and its number is the depth. Nodes on a cycle, or reached
-    from one, are never peeled: they get a null depth and ``in_cycle`` true.
+    Nodes are peeled in rounds: round ``r`` takes every node whose predecessors were
+    all peeled before, and ``r`` is its depth. The loop state is one table, node to
+    the round that peeled it (null while present), so a round is one join of the
+    edges with that state. Nodes on a cycle, or reached from one, are never peeled:
+    they get a null depth and ``in_cycle`` true.
     """
     cutter = RoundCutter(spark)
     keys = [G, "node_id"]
-    remaining = cutter.pin(nodes.select(*keys).distinct())
     edges = cutter.pin(links.select(G, "src_id", "dst_id").distinct())
-    peeled_parts: list[DataFrame] = []
+    state = cutter.pin(nodes.select(*keys).distinct().withColumn("depth", F.lit(None).cast("int")))
     depth = 0
     while True:
-        blocked = edges.select(G, F.col("dst_id").alias("node_id")).distinct()
-        peeled = cutter(remaining.join(blocked, keys, "left_anti").withColumn("depth", F.lit(depth)))
-        if peeled.isEmpty():
+        # Several peel rounds per stored round: once a round peels nothing, later
+        # rounds change nothing either, so the loop can stop at the next check.
+        for _ in range(UNROLL):
+            present = state.where(F.col("depth").isNull()).select(G, F.col("node_id").alias("src_id"))
+            blocked = edges.join(present, [G, "src_id"], "left_semi").select(G, F.col("dst_id").alias("node_id")).distinct()
+            peel = state.where(F.col("depth").isNull()).join(blocked, keys, "left_anti").select(*keys, F.lit(True).alias("_now"))
+            state = state.join(peel, keys, "left").select(
+                *keys, F.when(F.col("_now"), F.lit(depth)).otherwise(F.col("depth")).cast("int").alias("depth"), "_now"
+            )
+            last = state
+            state = state.drop("_now")
+            depth += 1
+        stored = cutter(last, peeled=F.count_if(F.col("_now")))
+        state = stored.drop("_now")
+        if int(cutter.metrics["peeled"] or 0) == 0:
             break
-        peeled_parts.append(peeled)
-        remaining = cutter(remaining.join(peeled.select(*keys), keys, "left_anti"))
-        edges = cutter(
-            edges.join(peeled.select(G, F.col("node_id").alias("src_id")), [G, "src_id"], "left_anti")
-        )
-        depth += 1
-    result = remaining.select(*keys, F.lit(None).cast("int").alias("depth"), F.lit(True).alias("in_cycle"))
-    for part in peeled_parts:
-        result = result.unionByName(part.select(*keys, F.col("depth").cast("int"), F.lit(False).alias("in_cycle")))
-    return cutter.finish(result)
+    return cutter.finish(state.select(*keys, "depth", F.col("depth").isNull().alias("in_cycle")))
 
 
 def reach_sketches(spark: SparkSession, links: DataFrame, lg_k: int = 12) -> DataFrame:
@@ -228,24 +231,27 @@ def reach_sketches(spark: SparkSession, links: DataFrame, lg_k: int = 12) -> Dat
         .agg(F.hll_union_agg("own").alias("sketch"))
     )
     while True:
-        carried = (
-            links.join(sketches.withColumnRenamed("node_id", "next_id"), [G, "next_id"])
-            .select(G, "node_id", F.col("sketch").alias("part"))
-            .unionByName(sketches.select(G, "node_id", F.col("sketch").alias("part")))
-            .groupBy(G, "node_id")
-            .agg(F.hll_union_agg("part").alias("sketch"))
-        )
-        carried = cutter(carried)
-        changed = (
-            carried.join(sketches.withColumnRenamed("sketch", "old"), [G, "node_id"], "left")
-            .where(
+        previous = sketches
+        for _ in range(UNROLL):
+            carried = (
+                links.join(sketches.withColumnRenamed("node_id", "next_id"), [G, "next_id"])
+                .select(G, "node_id", F.col("sketch").alias("part"))
+                .unionByName(sketches.select(G, "node_id", F.col("sketch").alias("part")))
+                .groupBy(G, "node_id")
+                .agg(F.hll_union_agg("part").alias("sketch"))
+            )
+            sketches = carried
+        flagged = carried.join(previous.withColumnRenamed("sketch", "old"), [G, "node_id"], "left").select(
+            G,
+            "node_id",
+            "sketch",
+            (
                 F.col("old").isNull()
                 | (F.hll_sketch_estimate("sketch") != F.hll_sketch_estimate("old"))
-            )
-            .limit(1)
-            .count()
+            ).alias("_changed"),
         )
-        sketches = carried
-        if changed == 0:
+        stored = cutter(flagged, changed=F.count_if("_changed"))
+        sketches = stored.drop("_changed")
+        if int(cutter.metrics["changed"] or 0) == 0:
             break
     return cutter.finish(sketches)
