@@ -213,3 +213,30 @@ def notebook_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     return notebooks.join(jobs, ["source_table", "target_table"], "left").select(
         "source_table", "notebook_id", "target_table", "job_id"
     )
+
+
+# --- reference SQL (DuckDB, over the tables registered as views by name) -----------------------
+
+ENVIRONMENT_SERVICES_SQL = """
+WITH s AS (SELECT environment_id, cluster_id, UNNEST(services, recursive := true) FROM kafka_clusters)
+SELECT c.environment_id, COUNT(DISTINCT c.cluster_id) AS cluster_count,
+       COALESCE(BOOL_OR(s.kind = 'schema_registry'), false) AS has_schema_registry,
+       COUNT(DISTINCT CASE WHEN s.kind = 'ksqldb' THEN s.service_id END) AS ksqldb_count,
+       COUNT(DISTINCT CASE WHEN s.kind = 'flink_pool' THEN s.service_id END) AS flink_pool_count
+FROM kafka_clusters c LEFT JOIN s ON s.cluster_id = c.cluster_id AND s.environment_id = c.environment_id
+GROUP BY 1
+"""
+
+GROUP_TOPIC_LAG_SQL = """
+WITH env AS (SELECT cluster_id, MIN(environment_id) AS environment_id FROM topic_inventory GROUP BY 1),
+known AS (
+  SELECT DISTINCT cluster_id, topic_name FROM topic_inventory
+  WHERE topic_name <> '' AND NOT starts_with(topic_name, '_') AND NOT starts_with(topic_name, 'confluent')
+)
+SELECT 'confluent:consumer_group:' || e.environment_id || ':' || o.consumer_group_id AS src_id,
+       'confluent:kafka_topic:' || e.environment_id || ':' || o.topic_name AS dst_id,
+       'member_of' AS edge_type, MAX(o.lag) AS max_lag
+FROM consumer_offsets o JOIN env e USING (cluster_id)
+JOIN known k ON k.cluster_id = o.cluster_id AND k.topic_name = o.topic_name
+GROUP BY 1, 2
+"""

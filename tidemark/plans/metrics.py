@@ -169,3 +169,22 @@ def approx_active_resources(spark: SparkSession, data_dir: str) -> DataFrame:
         "cluster_id", F.to_date("ts").alias("day"), "resource_kind", "resource"
     ).distinct()
     return pairs.groupBy("cluster_id", "day").agg(F.count("*").cast("double").alias("estimate"))
+
+
+# --- reference SQL (DuckDB, over the tables registered as views by name) -----------------------
+
+TOPIC_BYTES_TOP20_SQL = """
+WITH p AS (
+  SELECT DISTINCT * FROM metric_points
+  WHERE resource_kind = 'topic' AND metric = 'received_bytes' AND value IS NOT NULL
+), t AS (SELECT cluster_id, resource, SUM(value) AS bytes_in FROM p GROUP BY 1, 2)
+SELECT cluster_id, resource AS topic, bytes_in,
+       CAST(ROW_NUMBER() OVER (ORDER BY bytes_in DESC, cluster_id NULLS FIRST, resource) AS INTEGER) AS rank
+FROM t ORDER BY rank LIMIT 20
+"""
+
+ACTIVE_RESOURCES_PER_DAY_SQL = """
+SELECT cluster_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(COUNT(DISTINCT (resource_kind, resource)) AS DOUBLE) AS estimate
+FROM metric_points WHERE value > 0 GROUP BY 1, 2
+"""
