@@ -315,3 +315,65 @@ def asset_directory(nodes: DataFrame) -> DataFrame:
         clean.alias("clean_name"),
         F.coalesce(nonempty("url"), console_url()).alias("url"),
     )
+
+
+def apply_governance(nodes: DataFrame, governance: DataFrame) -> DataFrame:
+    """Owners, descriptions and classification tags from a governance catalog, on existing topics.
+
+    ``governance``: ``(environment_id, name, owner, description, classifications)``,
+    matched to topic nodes on environment and qualified name. A non-empty owner or
+    description is laid over the attributes; classifications are unioned into the
+    tags. No node is added. Returns ``(graph_id, node_id, attributes, tags)`` for
+    every topic node.
+    """
+    topics = nodes.where(F.col("node_type") == "kafka_topic")
+    gov = governance.groupBy("environment_id", F.col("name").alias("qualified_name")).agg(
+        F.max(nonempty("owner")).alias("g_owner"),
+        F.max(nonempty("description")).alias("g_description"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("classifications", F.array().cast("array<string>")))))).alias("g_tags"),
+    )
+    joined = topics.join(gov, ["environment_id", "qualified_name"], "left")
+    overlay = F.map_filter(
+        F.create_map(F.lit("owner"), F.col("g_owner"), F.lit("description"), F.col("g_description")),
+        lambda k, v: v.isNotNull(),
+    )
+    kept = F.map_filter(F.col("attributes"), lambda k, v: ~F.map_contains_key(overlay, k))
+    return joined.select(
+        "graph_id",
+        "node_id",
+        F.map_concat(kept, overlay).alias("attributes"),
+        F.array_sort(F.array_union(F.col("tags"), F.coalesce("g_tags", F.array().cast("array<string>")))).alias("tags"),
+    )
+
+
+def apply_notebook_jobs(notebooks: DataFrame, jobs: DataFrame, runs: DataFrame) -> DataFrame:
+    """Scheduled-job details and the latest run state for notebook nodes.
+
+    ``notebooks``: ``(graph_id, node_id, job_id)``; ``jobs``: ``(job_id, name,
+    schedule_cron, schedule_timezone, schedule_paused, creator, notebook_path)``;
+    ``runs``: ``(job_id, run_id, life_cycle_state, result_state, start_time_ms)``.
+    The latest run is the one with the largest start time (then run id). The last
+    segment of the notebook path becomes the display name.
+    """
+    latest = runs.groupBy("job_id").agg(
+        F.max_by(
+            F.struct("run_id", "life_cycle_state", "result_state", "start_time_ms"), F.struct("start_time_ms", "run_id")
+        ).alias("r")
+    )
+    return (
+        notebooks.join(jobs, "job_id", "left")
+        .join(latest, "job_id", "left")
+        .select(
+            "graph_id",
+            "node_id",
+            "job_id",
+            F.col("name").alias("job_name"),
+            F.concat_ws(" ", "schedule_cron", "schedule_timezone").alias("schedule"),
+            "schedule_paused",
+            "creator",
+            "notebook_path",
+            F.substring_index("notebook_path", "/", -1).alias("display_name"),
+            F.coalesce(F.col("r.result_state"), F.col("r.life_cycle_state")).alias("last_run_state"),
+            F.timestamp_millis(F.col("r.start_time_ms")).alias("last_run_at"),
+        )
+    )

@@ -587,3 +587,47 @@ def table_links(listing: DataFrame) -> DataFrame:
         F.col("u.notebooks").alias("notebooks"),
         F.col("u.job_ids").alias("job_ids"),
     ).where(F.col("source_table").isNotNull())
+
+
+def catalog_query_hops(tables: DataFrame, links: DataFrame, processes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One hop of a warehouse catalog's lineage from the known warehouse tables.
+
+    ``tables``: ``(environment_id, qualified_name)`` of warehouse tables in the graph;
+    ``links``: ``(process, source_fqn, target_fqn)`` with names like
+    ``bigquery:project.dataset.table``; ``processes``: ``(process, display_name)``.
+    Each process reading a known table gives a ``catalog_query`` node and two
+    ``transforms`` edges (table -> query -> target); targets the graph lacks become
+    new warehouse table nodes. Returns (nodes, edges).
+    """
+    fqn = r"^bigquery:([^.]+\.[^.]+\.[^.]+)$"
+    parsed = links.select(
+        "process",
+        F.regexp_extract("source_fqn", fqn, 1).alias("source"),
+        F.regexp_extract("target_fqn", fqn, 1).alias("target"),
+    ).where((F.col("source") != "") & (F.col("target") != ""))
+    hops = parsed.join(tables.withColumnRenamed("qualified_name", "source"), "source").join(processes, "process", "left")
+    query_id = node_id("google", "catalog_query", "environment_id", "process")
+    def table_node(name: str) -> Column:
+        return node_id("google", "google_table", "environment_id", F.col(name))
+
+    queries = hops.select(
+        query_id.alias("node_id"),
+        F.lit("catalog_query").alias("node_type"),
+        F.col("process").alias("qualified_name"),
+        F.coalesce("display_name", "process").alias("display_name"),
+        "environment_id",
+    )
+    new_tables = (
+        hops.join(tables.withColumnRenamed("qualified_name", "target"), ["environment_id", "target"], "left_anti")
+        .select(
+            table_node("target").alias("node_id"),
+            F.lit("catalog_table").alias("node_type"),
+            F.col("target").alias("qualified_name"),
+            F.col("target").alias("display_name"),
+            "environment_id",
+        )
+    )
+    edges = hops.select(table_node("source").alias("src_id"), query_id.alias("dst_id"), F.lit("transforms").alias("edge_type")).unionByName(
+        hops.select(query_id.alias("src_id"), table_node("target").alias("dst_id"), F.lit("transforms").alias("edge_type"))
+    )
+    return queries.unionByName(new_tables).distinct(), edges.distinct()

@@ -254,3 +254,51 @@ def catalog_entries(nodes: DataFrame, existing: DataFrame | None = None) -> Data
     return out.join(known, "entry_id", "left").select(
         *out.columns, F.when(F.col("_known"), "update").otherwise("create").alias("action")
     )
+
+
+MATCHED_JOB_TYPES = ("flink_job", "connector", "ksqldb_query")
+
+
+def process_links(nodes: DataFrame, processes: DataFrame) -> DataFrame:
+    """Match a catalog's lineage processes to Flink, connector and ksqlDB nodes.
+
+    ``processes``: ``(process, display_name, origin_name)`` where ``origin_name`` is
+    ``{namespace}:{job name}`` as the run events named the job. A process matches the
+    job nodes whose ``{namespace}:{qualified_name}`` equals it; the first match (the
+    smallest node id) is used. Returns one row per process (``status`` matched or
+    unmatched_process) plus one row per job node no process matched
+    (``unmatched_job``), with the new display name, origin FQN and attributes.
+    """
+    from tidemark.operators.events import namespace
+
+    jobs = nodes.where(F.col("node_type").isin(*MATCHED_JOB_TYPES)).select(
+        "graph_id",
+        "node_id",
+        "node_type",
+        "qualified_name",
+        F.concat(namespace(), F.lit(":"), F.col("qualified_name")).alias("origin_name"),
+        "attributes",
+    )
+    pairs = processes.join(jobs, "origin_name", "left")
+    first = pairs.groupBy("process", "origin_name", "display_name").agg(
+        F.min_by(F.struct("graph_id", "node_id", "node_type", "qualified_name", "attributes"), F.col("node_id")).alias("m")
+    )
+    matched = first.select(
+        "process",
+        F.when(F.col("m.node_id").isNull(), "unmatched_process").otherwise("matched").alias("status"),
+        F.col("m.graph_id").alias("graph_id"),
+        F.col("m.node_id").alias("node_id"),
+        F.concat(F.coalesce(F.col("m.node_type"), F.lit("job")), F.lit(": "), F.coalesce("display_name", "process")).alias("new_name"),
+        F.col("origin_name").alias("origin_fqn"),
+        F.to_json(F.coalesce(F.col("m.attributes"), F.create_map().cast("map<string,string>"))).alias("attributes"),
+    )
+    unmatched = jobs.join(processes.select("origin_name").distinct(), "origin_name", "left_anti").select(
+        F.lit(None).cast("string").alias("process"),
+        F.lit("unmatched_job").alias("status"),
+        "graph_id",
+        "node_id",
+        F.col("qualified_name").alias("new_name"),
+        F.col("origin_name").alias("origin_fqn"),
+        F.to_json("attributes").alias("attributes"),
+    )
+    return matched.unionByName(unmatched)

@@ -188,3 +188,52 @@ SELECT cluster_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day,
        CAST(COUNT(DISTINCT (resource_kind, resource)) AS DOUBLE) AS estimate
 FROM metric_points WHERE value > 0 GROUP BY 1, 2
 """
+
+
+def enrich_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enrichment applied to the saved graphs in one pass over their nodes.
+
+    Names from the cluster listing, catalog table metadata, last-hour throughput,
+    consumer lag, table freshness and ksqlDB query activity are each computed as a
+    per-node overlay of attributes; overlays are unioned and laid over the node's
+    attributes (an enrichment value replaces an older value of the same key).
+    Returns ``(graph_id, node_id, environment_name, cluster_name, attributes)``.
+    """
+    graph = saved_graphs(spark, data_dir)
+    nodes = graph.nodes
+    s = F.col
+
+    def overlay(df: DataFrame, **values) -> DataFrame:
+        pairs = []
+        for k, v in values.items():
+            pairs += [F.lit(k), v.cast("string")]
+        return df.select("graph_id", "node_id", F.explode(F.map_filter(F.create_map(*pairs), lambda k, v: v.isNotNull())).alias("key", "value"))
+
+    table_meta = enrich.apply_table_metadata(nodes, _t(spark, data_dir, "catalog_listing"))
+    flows = enrich.apply_throughput(nodes, last_hour_throughput(spark, data_dir))
+    lag = consumer_lag(spark, data_dir).join(nodes.select("graph_id", "node_id"), "node_id")
+    fresh = (
+        table_freshness(spark, data_dir)
+        .groupBy("catalog_type", "qualified_name")
+        .agg(F.max("last_update").alias("last_update"), F.max("active").alias("fresh"))
+        .join(nodes.where(s("node_type") == "catalog_table").select("graph_id", "node_id", "catalog_type", "qualified_name"), ["catalog_type", "qualified_name"])
+    )
+    activity = extract.query_activity(_t(spark, data_dir, "sql_statements")).join(nodes.select("graph_id", "node_id"), "node_id")
+    overlays = (
+        overlay(table_meta, owner=s("owner"), table_type=s("table_type"), storage_location=s("storage_location"),
+                num_rows=s("num_rows"), num_bytes=s("num_bytes"), column_count=s("column_count"))
+        .unionByName(overlay(flows, metrics_records_in=s("metrics_records_in"), metrics_records_out=s("metrics_records_out"),
+                             metrics_bytes_in=s("metrics_bytes_in"), metrics_active=s("metrics_active")))
+        .unionByName(overlay(lag, metrics_total_lag=s("total_lag"), metrics_active=s("active")))
+        .unionByName(overlay(fresh, last_update=s("last_update"), metrics_active=s("fresh")))
+        .unionByName(overlay(activity, state=s("state"), metrics_active=s("active")))
+        .groupBy("graph_id", "node_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("key", "value"))).alias("overlay"))
+    )
+    names = enrich.stamp_names(nodes, _t(spark, data_dir, "kafka_clusters"))
+    merged = nodes.select("graph_id", "node_id", "attributes").join(overlays, ["graph_id", "node_id"], "left").join(
+        names, ["graph_id", "node_id"]
+    )
+    over = F.coalesce("overlay", F.create_map().cast("map<string,string>"))
+    kept = F.map_filter("attributes", lambda k, v: ~F.map_contains_key(over, k))
+    return merged.select("graph_id", "node_id", "environment_name", "cluster_name", F.map_concat(kept, over).alias("attributes"))
