@@ -57,13 +57,14 @@ class RoundCutter:
         self.metrics: dict = {}
 
     def _store(self, df: DataFrame, **metrics) -> DataFrame:
+        # The metrics are observed by the checkpoint's own counting job, which fills
+        # the persisted copy that the checkpoint is then written from.
         held = df.persist(StorageLevel.MEMORY_AND_DISK)
         seen = Observation(f"round-{uuid.uuid4().hex}")
         exprs = [F.count(F.lit(1)).alias("rows")] + [e.alias(k) for k, e in metrics.items()]
-        held.observe(seen, *exprs).write.format("noop").mode("overwrite").save()
+        out = held.observe(seen, *exprs).checkpoint(eager=True)
         self.metrics = seen.get
         self.rows = int(self.metrics["rows"])
-        out = held.checkpoint(eager=True)
         held.unpersist()
         return out
 
