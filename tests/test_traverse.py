@@ -112,3 +112,15 @@ def test_reach_sketches_close_to_exact(spark):
         # The sketched set holds the node itself when a cycle leads back to it.
         on_cycle = any(d == node and (s in reach or s == node) for s, d, _ in edges)
         assert abs(est - (len(reach) + on_cycle)) <= 1
+
+
+def test_reach_counts_exact_below_the_bound(spark):
+    edges = _random_graph(11, n=60, m=110)
+    df = _edge_df(spark, edges)
+    got = {r.node_id: (r.reach, r.exact) for r in traverse.reach_counts(spark, traverse.hop_links(df, "down"), exact_below=20).collect()}
+    for node, (reach, exact) in got.items():
+        want = len(_bfs(edges, node, False, None))
+        if want <= 20:
+            assert exact and reach == want
+        else:
+            assert not exact and abs(reach - want) <= max(2, 0.05 * want)

@@ -255,3 +255,66 @@ def reach_sketches(spark: SparkSession, links: DataFrame, lg_k: int = 12) -> Dat
         if int(cutter.metrics["changed"] or 0) == 0:
             break
     return cutter.finish(sketches)
+
+
+def reach_counts(spark: SparkSession, links: DataFrame, exact_below: int = 150, lg_k: int = 12) -> DataFrame:
+    """Size of the set of nodes reachable from each node: exact when small, estimated when large.
+
+    ``links``: ``(graph_id, node_id, next_id)``. One propagation loop carries, per node,
+    a HyperLogLog sketch of its reach set and, while that set has at most
+    ``exact_below`` members, the exact members too. A node with more direct successors
+    than that starts overflowed, so no member list ever exceeds ``exact_below``
+    entries per successor and ``exact_below`` successors. Returns ``(graph_id,
+    node_id, reach, exact)`` for nodes with a successor; the node itself is not
+    counted when it is exact, even on a cycle.
+    """
+    cutter = RoundCutter(spark)
+    links = cutter.pin(links.select(G, "node_id", "next_id").distinct())
+    state = cutter.pin(
+        links.groupBy(G, "node_id").agg(
+            F.hll_sketch_agg("next_id", lg_k).alias("sketch"),
+            F.collect_set("next_id").alias("members"),
+        ).select(
+            G, "node_id", "sketch", F.when(F.size("members") <= exact_below, F.col("members")).alias("members")
+        )
+    )
+    while True:
+        own = state.select(G, "node_id", F.col("members").isNotNull().alias("_small"))
+        parts = links.join(
+            state.select(G, F.col("node_id").alias("next_id"), F.col("sketch").alias("ps"), F.col("members").alias("pm")),
+            [G, "next_id"],
+        ).join(own, [G, "node_id"])
+        carried = parts.groupBy(G, "node_id").agg(
+            F.hll_union_agg("ps").alias("s2"),
+            F.max(F.col("pm").isNull()).alias("over"),
+            F.flatten(F.collect_list(F.when(F.col("_small"), F.col("pm")))).alias("m2"),
+        )
+        merged = F.array_distinct(F.concat(F.col("members"), F.coalesce(F.col("m2"), F.array().cast("array<string>"))))
+        nxt = state.join(carried, [G, "node_id"], "left").select(
+            G,
+            "node_id",
+            F.when(F.col("s2").isNull(), F.col("sketch")).otherwise(F.hll_union("sketch", "s2")).alias("sketch"),
+            F.when(F.col("members").isNull() | F.coalesce(F.col("over"), F.lit(False)), F.lit(None))
+            .when(F.size(merged) <= exact_below, merged)
+            .alias("members"),
+            F.col("sketch").alias("_old_sketch"),
+            F.size(F.col("members")).alias("_old_size"),
+        )
+        changed = (F.hll_sketch_estimate("sketch") != F.hll_sketch_estimate("_old_sketch")) | ~F.coalesce(
+            F.size("members") == F.col("_old_size"), F.col("members").isNull() & F.col("_old_size").isNull()
+        )
+        stored = cutter(nxt.withColumn("_changed", changed), changed=F.count_if("_changed"))
+        state = stored.select(G, "node_id", "sketch", "members")
+        if int(cutter.metrics["changed"] or 0) == 0:
+            break
+    exact = F.size(F.array_remove("members", F.col("node_id")))
+    return cutter.finish(
+        state.select(
+            G,
+            "node_id",
+            F.when(F.col("members").isNotNull(), exact.cast("double"))
+            .otherwise(F.hll_sketch_estimate("sketch").cast("double"))
+            .alias("reach"),
+            F.col("members").isNotNull().alias("exact"),
+        )
+    )

@@ -386,30 +386,15 @@ def subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_reach(spark: SparkSession, data_dir: str, exact_below: int = 150) -> DataFrame:
     """Blast radius of every topic: distinct nodes downstream at any distance.
 
-    Reach sets are estimated with HyperLogLog sketches pushed along the edges until
-    they stop growing. Topics whose estimate is small are then counted exactly by a
-    breadth-first search from just those topics, whose work is bounded by the small
-    reach; the rest keep the estimate.
+    One propagation loop pushes HyperLogLog sketches along the edges, together with
+    exact member sets while they stay small (at most ``exact_below``), so small reaches
+    are exact and large ones estimated (lg_k 12, about 1.6% standard error).
     """
     graph = saved_graphs(spark, data_dir)
-    links = traverse.hop_links(graph.edges, "down")
-    sketches = traverse.reach_sketches(spark, links)
+    counts = traverse.reach_counts(spark, traverse.hop_links(graph.edges, "down"), exact_below)
     topics = graph.nodes.where(F.col("node_type") == "kafka_topic").select(G, "node_id")
-    estimated = topics.join(sketches, [G, "node_id"], "left").select(
-        G, "node_id", F.coalesce(F.hll_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("estimate")
-    )
-    small = estimated.where(F.col("estimate") < exact_below).select(G, F.col("node_id").alias("origin_id"))
-    exact = (
-        traverse.bounded_reach(spark, links, small, None)
-        .groupBy(G, F.col("origin_id").alias("node_id"))
-        .agg(F.count("*").cast("double").alias("exact"))
-    )
-    return estimated.join(exact, [G, "node_id"], "left").select(
-        G,
-        "node_id",
-        F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0.0)))
-        .otherwise(F.col("estimate"))
-        .alias("reach_estimate"),
+    return topics.join(counts, [G, "node_id"], "left").select(
+        G, "node_id", F.coalesce("reach", F.lit(0.0)).alias("reach_estimate")
     )
 
 
