@@ -8,7 +8,9 @@ partition order. A missing source is an empty table, not a failure.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import output_root
@@ -214,10 +216,14 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def build_graph(spark: SparkSession, data_dir: str) -> tuple[Graph, DataFrame, DataFrame]:
-    """The merged estate graph, its rejected edges and its validation report."""
+    """The merged estate graph, its rejected edges and its validation report.
+
+    The merged nodes and edges are materialised once (checkpointed), so resolving,
+    validating and writing read stored rows instead of re-planning every extractor.
+    """
     node_obs, edge_obs = observations(spark, data_dir)
-    nodes = merge_node_writes(node_obs, keys=()).withColumn("graph_id", F.lit("estate"))
-    edges = merge_edge_writes(edge_obs, keys=()).withColumn("graph_id", F.lit("estate"))
+    nodes = merge_node_writes(node_obs, keys=()).withColumn("graph_id", F.lit("estate")).checkpoint(eager=True)
+    edges = merge_edge_writes(edge_obs, keys=()).withColumn("graph_id", F.lit("estate")).checkpoint(eager=True)
     kept, rejects = graph_ops.resolve_edges(nodes, edges)
     report = graph_ops.validate(nodes, kept)
     return Graph(nodes, kept), rejects, report
@@ -227,13 +233,14 @@ def build_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the whole inventory into one merged lineage graph, written as tables.
 
     Writes ``estate/nodes``, ``estate/edges``, ``estate/rejected_edges`` and
-    ``estate/validation`` and returns each table's row count.
+    ``estate/validation`` and returns each table's row count, observed while writing.
     """
     graph, rejects, report = build_graph(spark, data_dir)
     root = f"{output_root(spark)}/estate"
     outputs = {"nodes": graph.nodes, "edges": graph.edges, "rejected_edges": rejects, "validation": report}
     counts = []
     for name, df in outputs.items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
-        counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
+        seen = Observation(f"estate-{name}-{uuid.uuid4().hex}")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(f"{root}/{name}")
+        counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
