@@ -38,7 +38,23 @@ def throughput(points: DataFrame, window_start: str, window_end: str) -> DataFra
     )
     is_topic = F.col("resource_kind") == "topic"
     zero = F.lit(0.0)
-    return resources.join(sums, METRIC_KEYS, "left").select(
+    # Flink statements report without a cluster, so the cluster matches null-safely.
+    on = (
+        (resources["resource_kind"] == sums["resource_kind"])
+        & resources["cluster_id"].eqNullSafe(sums["cluster_id"])
+        & (resources["resource"] == sums["resource"])
+    )
+    joined = resources.join(sums, on, "left").select(
+        resources["resource_kind"],
+        resources["cluster_id"],
+        resources["resource"],
+        "records_in",
+        "records_out",
+        "bytes_in",
+        "bytes_out",
+        "active",
+    )
+    return joined.select(
         *METRIC_KEYS,
         F.coalesce("records_in", zero).alias("records_in"),
         F.coalesce("records_out", zero).alias("records_out"),

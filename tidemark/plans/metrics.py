@@ -237,3 +237,27 @@ def enrich_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     over = F.coalesce("overlay", F.create_map().cast("map<string,string>"))
     kept = F.map_filter("attributes", lambda k, v: ~F.map_contains_key(over, k))
     return merged.select("graph_id", "node_id", "environment_name", "cluster_name", F.map_concat(kept, over).alias("attributes"))
+
+LAST_HOUR_THROUGHPUT_SQL = """
+WITH r AS (SELECT DISTINCT resource_kind, cluster_id, resource FROM metric_points),
+w AS (
+  SELECT DISTINCT * FROM metric_points
+  WHERE ts >= TIMESTAMPTZ '2026-11-08 23:00:00+00' AND ts < TIMESTAMPTZ '2026-11-09 00:00:00+00'
+),
+s AS (
+  SELECT resource_kind, cluster_id, resource,
+         SUM(CASE WHEN metric IN ('received_records', 'num_records_in') THEN value END) AS ri,
+         SUM(CASE WHEN metric IN ('sent_records', 'num_records_out') THEN value END) AS ro,
+         SUM(CASE WHEN metric = 'received_bytes' THEN value END) AS bi,
+         SUM(CASE WHEN metric = 'sent_bytes' THEN value END) AS bo,
+         BOOL_OR(value > 0) AS act
+  FROM w GROUP BY ALL
+)
+SELECT r.resource_kind, r.cluster_id, r.resource,
+       COALESCE(s.ri, 0) AS records_in, COALESCE(s.ro, 0) AS records_out,
+       CASE WHEN r.resource_kind = 'topic' THEN COALESCE(s.bi, 0) END AS bytes_in,
+       CASE WHEN r.resource_kind = 'topic' THEN COALESCE(s.bo, 0) END AS bytes_out,
+       COALESCE(s.act, false) AS active
+FROM r LEFT JOIN s ON s.resource_kind = r.resource_kind
+  AND s.cluster_id IS NOT DISTINCT FROM r.cluster_id AND s.resource = r.resource
+"""
