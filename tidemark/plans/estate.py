@@ -240,3 +240,40 @@ FROM consumer_offsets o JOIN env e USING (cluster_id)
 JOIN known k ON k.cluster_id = o.cluster_id AND k.topic_name = o.topic_name
 GROUP BY 1, 2
 """
+
+INVENTORY_ACCEPTED_REJECTED_SQL = """
+SELECT 'kafka_clusters' AS table_name, COUNT(*) AS accepted, 0::BIGINT AS rejected FROM kafka_clusters
+UNION ALL SELECT 'topic_inventory', COUNT(*) FILTER (WHERE topic_name <> ''), COUNT(*) FILTER (WHERE topic_name = '') FROM topic_inventory
+UNION ALL SELECT 'consumer_offsets', COUNT(*), 0 FROM consumer_offsets
+UNION ALL SELECT 'connector_configs',
+  COUNT(*) FILTER (WHERE COALESCE(name, '') <> '' AND json_valid(config_json) AND json_type(config_json) = 'OBJECT'),
+  COUNT(*) FILTER (WHERE NOT (COALESCE(name, '') <> '' AND json_valid(config_json) AND json_type(config_json) = 'OBJECT'))
+  FROM connector_configs
+UNION ALL SELECT 'sql_statements', COUNT(*) FILTER (WHERE trim(statement_text, E' \\t\\n\\r\\f\\v') <> ''),
+  COUNT(*) FILTER (WHERE trim(statement_text, E' \\t\\n\\r\\f\\v') = '') FROM sql_statements
+UNION ALL SELECT 'schema_versions', COUNT(*) FILTER (WHERE schema_type IS NULL OR schema_type IN ('AVRO', 'JSON', 'PROTOBUF')),
+  COUNT(*) FILTER (WHERE schema_type IS NOT NULL AND schema_type NOT IN ('AVRO', 'JSON', 'PROTOBUF')) FROM schema_versions
+UNION ALL SELECT 'tableflow_topics',
+  COUNT(*) FILTER (WHERE cluster_id IS NOT NULL AND (COALESCE(display_name, '') <> '' OR COALESCE(topic_name, '') <> '')),
+  COUNT(*) FILTER (WHERE NOT (cluster_id IS NOT NULL AND (COALESCE(display_name, '') <> '' OR COALESCE(topic_name, '') <> '')))
+  FROM tableflow_topics
+UNION ALL SELECT 'catalog_listing', COUNT(*), 0 FROM catalog_listing
+"""
+
+MATERIALIZED_TABLE_NODES_SQL = """
+WITH t AS (
+  SELECT environment_id, cluster_id, COALESCE(NULLIF(display_name, ''), NULLIF(topic_name, '')) AS topic
+  FROM tableflow_topics
+)
+SELECT DISTINCT 'confluent:tableflow_table:' || environment_id || ':' || cluster_id || '.' || topic AS node_id,
+       cluster_id || '.' || topic AS qualified_name, topic || ' (tableflow)' AS display_name,
+       'confluent:kafka_topic:' || environment_id || ':' || topic AS src_id
+FROM t WHERE topic IS NOT NULL AND COALESCE(cluster_id, '') <> ''
+"""
+
+QUERY_STATE_SQL = """
+SELECT 'confluent:ksqldb_query:' || environment_id || ':' || statement_id AS node_id,
+       arg_max(state, seq) AS state,
+       COALESCE(upper(arg_max(state, seq)) IN ('RUNNING', 'ACTIVE'), false) AS active
+FROM sql_statements WHERE engine = 'ksqldb' AND kind = 'query' GROUP BY environment_id, statement_id
+"""
