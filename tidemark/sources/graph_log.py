@@ -7,7 +7,7 @@ the merge rules gives the graph's current nodes and edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import json_attributes
@@ -108,40 +108,45 @@ def read_graph_tables(spark: SparkSession, path: str) -> Graph:
     return Graph(nodes.select("graph_id", *NODE_COLUMNS), edges.select("graph_id", *EDGE_COLUMNS))
 
 
-def graph_documents(graph: Graph) -> DataFrame:
-    """One ``{nodes: [...], edges: [...]}`` JSON document per graph (column ``document``).
+_TS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
-    Nodes and edges are sorted by key, so the same graph always gives the same text.
-    """
-    def by_key(*key_cols: str):
-        def compare(x, y):
-            kx = F.struct(*[x[c] for c in key_cols])
-            ky = F.struct(*[y[c] for c in key_cols])
-            return F.when(kx < ky, -1).when(kx > ky, 1).otherwise(0)
 
-        return compare
+def graph_document_lines(graph: Graph) -> DataFrame:
+    """The text lines of one ``{"nodes": [...], "edges": [...]}`` document per graph.
 
-    node_docs = graph.nodes.groupBy("graph_id").agg(
-        F.array_sort(F.collect_list(F.struct(*NODE_COLUMNS)), by_key("node_id")).alias("nodes")
+    Each node and edge is one line of compact JSON; a header, a separator and a footer
+    line frame them, and ``part``/``n`` order the lines. Written by one writer per
+    graph in that order, the lines form the document without any task holding a
+    whole graph in memory.
+    """
+    node_objs = graph.nodes.select(
+        "graph_id", F.lit(1).alias("part"), F.struct("node_id").alias("k"), F.to_json(F.struct(*NODE_COLUMNS), _TS).alias("obj")
+    )
+    edge_objs = graph.edges.select(
+        "graph_id",
+        F.lit(3).alias("part"),
+        F.struct(F.col("src_id").alias("node_id"), "dst_id", "edge_type").alias("k"),
+        F.to_json(F.struct(*EDGE_COLUMNS), _TS).alias("obj"),
     )
-    edge_docs = graph.edges.groupBy("graph_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct(*EDGE_COLUMNS)), by_key("src_id", "dst_id", "edge_type")
-        ).alias("edges")
+    numbered = node_objs.select("graph_id", "part", F.row_number().over(
+        Window.partitionBy("graph_id").orderBy("k")).alias("n"), "obj").unionByName(
+        edge_objs.select("graph_id", "part", F.row_number().over(Window.partitionBy("graph_id").orderBy("k")).alias("n"), "obj")
     )
-    return (
-        node_docs.join(edge_docs, "graph_id", "full")
-        .select(
-            "graph_id",
-            F.to_json(
-                F.struct(
-                    F.coalesce("nodes", F.array()).alias("nodes"),
-                    F.coalesce("edges", F.array()).alias("edges"),
-                ),
-                {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"},
-            ).alias("document"),
-        )
+    ids = graph.nodes.select("graph_id").unionByName(graph.edges.select("graph_id")).distinct()
+    frame = ids.select(
+        "graph_id",
+        F.explode(
+            F.array(
+                F.struct(F.lit(0).alias("part"), F.lit('{"nodes":[').alias("line")),
+                F.struct(F.lit(2).alias("part"), F.lit('],"edges":[').alias("line")),
+                F.struct(F.lit(4).alias("part"), F.lit("]}").alias("line")),
+            )
+        ).alias("f"),
+    ).select("graph_id", "f.part", F.lit(0).alias("n"), F.col("f.line").alias("line"))
+    body = numbered.select(
+        "graph_id", "part", "n", F.when(F.col("n") == 1, F.col("obj")).otherwise(F.concat(F.lit(","), F.col("obj"))).alias("line")
     )
+    return frame.unionByName(body)
 
 
 _DOC_SCHEMA = (
@@ -156,8 +161,19 @@ _DOC_SCHEMA = (
 
 
 def write_graph_documents(graph: Graph, path: str) -> None:
-    """Export each graph as one JSON document (a text file per graph under ``graph_id=``)."""
-    graph_documents(graph).write.mode("overwrite").partitionBy("graph_id").text(path)
+    """Export each graph as one JSON document: one text file under ``graph_id=``.
+
+    Lines are routed to one writer per graph and written in document order.
+    """
+    lines = graph_document_lines(graph)
+    (
+        lines.repartition("graph_id")
+        .sortWithinPartitions("graph_id", "part", "n")
+        .select("graph_id", "line")
+        .write.mode("overwrite")
+        .partitionBy("graph_id")
+        .text(path)
+    )
 
 
 def read_graph_documents(spark: SparkSession, path: str) -> Graph:
