@@ -18,6 +18,9 @@ from tidemark.context import RoundCutter
 G = "graph_id"
 # Loop steps planned together between two stored rounds.
 UNROLL = 1
+# A frontier with at most this many rows (three short ids each) is broadcast to the
+# edge join; a larger one is shuffled with the edges as usual.
+BROADCAST_FRONTIER_ROWS = 200_000
 
 
 def hop_links(edges: DataFrame, direction: str, with_type: bool = False) -> DataFrame:
@@ -60,9 +63,13 @@ def bounded_reach(
     frontier = start
     found: list[DataFrame] = []
     hop = 0
+    frontier_rows = cutter.rows
     while max_hops is None or hop < max_hops:
         hop += 1
-        step = frontier.select(*keys).join(links, [G, "node_id"])
+        side = frontier.select(*keys)
+        if frontier_rows <= BROADCAST_FRONTIER_ROWS:
+            side = F.broadcast(side)
+        step = side.join(links, [G, "node_id"])
         if with_via:
             step = step.select(
                 G,
@@ -86,6 +93,7 @@ def bounded_reach(
         # Every piece is already checkpointed, so the union stays a shallow plan.
         visited = visited.unionByName(fresh.select(*keys))
         frontier = fresh
+        frontier_rows = cutter.rows
     if not found:
         cutter.release()
         empty = origins.sparkSession.createDataFrame(

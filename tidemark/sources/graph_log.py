@@ -92,12 +92,14 @@ def saved_graphs(spark: SparkSession, data_dir: str) -> Graph:
 
 def write_graph_tables(graph: Graph, path: str) -> None:
     """Save nodes and edges partitioned by ``graph_id``; a rewrite replaces those graphs only."""
-    spark = graph.nodes.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    graph.nodes.select(*NODE_COLUMNS, "graph_id").write.mode("overwrite").partitionBy(
+    graph.nodes.select(*NODE_COLUMNS, "graph_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(
         "graph_id"
     ).parquet(f"{path}/nodes")
-    graph.edges.select(*EDGE_COLUMNS, "graph_id").write.mode("overwrite").partitionBy(
+    graph.edges.select(*EDGE_COLUMNS, "graph_id").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic"
+    ).partitionBy(
         "graph_id"
     ).parquet(f"{path}/edges")
 
