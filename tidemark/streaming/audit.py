@@ -7,7 +7,7 @@ DataFrame with the queue's ``value`` column plus partition and offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import iso_time
@@ -98,18 +98,36 @@ def relevant_changes(events: DataFrame) -> DataFrame:
     return events.where(is_lineage_relevant(F.col("method_name")))
 
 
-def change_bursts(relevant: DataFrame, gap: str = BURST_GAP) -> DataFrame:
+def change_bursts(relevant: DataFrame, gap: str = BURST_GAP, chunk: str = "hour") -> DataFrame:
     """Bursts of changes per environment: a burst ends after ``gap`` without a change.
 
-    Events exactly ``gap`` apart share a burst. Uses session windows, the same
-    operator a streaming version keeps in state.
+    Events exactly ``gap`` apart share a burst. One environment can hold most of the
+    traffic, so its events are first split into time chunks and sessionised in
+    parallel (session windows within each chunk); only the far smaller set of partial
+    sessions is then ordered per environment and stitched where the pause between two
+    of them is at most the gap.
     """
+    gap_seconds = int(gap.split()[0])
     rows = relevant.where(F.col("environment_id").isNotNull())
-    return rows.groupBy("environment_id", F.session_window("time", gap).alias("s")).agg(
-        F.min("time").alias("burst_start"),
-        F.max("time").alias("burst_end"),
+    partial = rows.groupBy(
+        "environment_id",
+        F.date_trunc(chunk, "time").alias("_chunk"),
+        F.session_window("time", gap).alias("_s"),
+    ).agg(
+        F.min("time").alias("start"),
+        F.max("time").alias("end"),
         F.count("*").alias("events"),
-        F.array_sort(F.collect_set("method_name")).alias("methods"),
+        F.collect_set("method_name").alias("methods"),
+    )
+    order = Window.partitionBy("environment_id").orderBy("start", "end")
+    pause = F.unix_micros(F.col("start")) - F.unix_micros(F.lag("end").over(order))
+    starts = partial.withColumn("_new", F.when(pause.isNull() | (pause > gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = starts.withColumn("_burst", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy("environment_id", "_burst").agg(
+        F.min("start").alias("burst_start"),
+        F.max("end").alias("burst_end"),
+        F.sum("events").alias("events"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("methods")))).alias("methods"),
     ).select("environment_id", "burst_start", "burst_end", "events", "methods")
 
 
