@@ -1,6 +1,6 @@
 """Jobs compared with plain-Python versions of their rules on the smallest data.
 
-Each test replays the contract in ordinary Python (dicts, queues, union-find) over
+Each test restates the job's rules in ordinary Python (dicts, queues, union-find) over
 the same tables and compares the Spark job's whole result with it.
 """
 
@@ -38,7 +38,7 @@ def _strip(t):
 
 
 def _replay(sf):
-    """Merge the write log the way the contract states it, one write at a time."""
+    """Merge the write log by its rules, one write at a time."""
     rows = sorted(pq.read_table(f"{sf}/graph_changes.parquet").to_pylist(), key=lambda r: (r["graph_id"], r["seq"]))
     nodes, edges = {}, {}
     for r in rows:
