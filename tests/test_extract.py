@@ -17,6 +17,7 @@ def _connectors(spark, rows):
 
 
 def test_connector_direction_topics_and_datasets(spark):
+    # Connector listings made up for this test.
     conns = _connectors(
         spark,
         [
@@ -58,6 +59,7 @@ def _stmt(sid, text, state="RUNNING", seq=1, engine="flink", kind="statement", o
 
 
 def test_flink_statement_mining(spark):
+    # Statement texts made up for this test.
     rows = [
         _stmt("ddl", "SET 'a' = 'b';\nCREATE TABLE orders_t (id STRING) WITH ('kafka.topic' = 'orders')", seq=1),
         _stmt("three-part", "INSERT INTO `cat`.`db`.`my-sink` SELECT * FROM `cat`.`db`.`my.src`", seq=2),
@@ -114,7 +116,7 @@ def test_schema_catalog_and_fields(spark):
         (2, "env-1", "orders-value", 2, "JSON", json.dumps({"properties": {"b": {"type": "string"}, "a": {"type": ["null", "int"], "description": "x"}}}), T),
         (3, "env-1", "rec.Name", 1, "PROTOBUF", "syntax = \"proto3\";", T),
         (4, "env-1", "empty-key", 1, "AVRO", json.dumps({"type": "record"}), T),
-        (5, "env-1", "bad-key", 1, "AVRO", "{truncated", T),
+        (5, "env-1", "bad-key", 1, "AVRO", "{truncated", T),  # deliberately corrupted, made up for this test
     ]
     df = spark.createDataFrame(rows, SCHEMAS["schema_versions"])
     cat = {r.node_id.split(":")[-1]: (r.version, r.schema_type, r.field_count, r.role) for r in extract.schema_catalog(df).collect()}

@@ -47,6 +47,7 @@ def test_glob_is_anchored_and_literal(spark):
 
 
 def test_run_event_validation(spark):
+    # Run events made up for this test, several deliberately invalid.
     good = {"eventTime": "2026-11-03T01:13:06+01:00", "eventType": "START", "run": {"runId": "r1"},
             "job": {"namespace": "confluent://env-1/lkc-1", "name": " padded "}, "inputs": [{"namespace": "kafka://lkc-1", "name": "t"}]}
     rows = [
@@ -99,6 +100,7 @@ def test_bursts_split_only_after_more_than_the_gap(spark):
 
 
 def test_audit_parsing_falls_back_to_resource_name(spark):
+    # Audit messages made up for this test; one is deliberately corrupted JSON.
     msg = {"id": "1", "source": "", "time": "2026-11-03T18:52:09Z",
            "data": {"methodName": "kafka.CreateTopics", "resourceName": "crn://x/environment=env-ab1/kafka=lkc-9z/topic=a.b"}}
     rows = [(0, 1, None, json.dumps(msg)), (0, 1, None, json.dumps(msg)), (0, 2, None, "{bad"),
