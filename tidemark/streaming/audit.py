@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.context import use_utc
 from tidemark.functions.columns import iso_time
 from tidemark.sources.schemas import SCHEMAS
 
@@ -39,6 +40,7 @@ BURST_GAP = "30 seconds"
 
 def read_audit_stream(spark: SparkSession, data_dir: str, table: str = "audit_log") -> DataFrame:
     """The saved audit table read as a file stream (new files are picked up as they land)."""
+    use_utc(spark)
     return (
         spark.readStream.schema(SCHEMAS[table])
         .option("pathGlobFilter", f"{table}.parquet")
