@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import AS_OF, output_root
+from tidemark.context import AS_OF, output_root, path_exists
 from tidemark.operators import publish
 from tidemark.operators.graph import Graph
 from tidemark.plans.graphs import ancestors
@@ -95,7 +95,8 @@ def ancestry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per Unity table and ancestor, appended to ``lineage_rows`` on every run."""
     p = _publication(spark, data_dir)
     targets, rows = p.unity()
-    out = publish.ancestry_rows(rows, targets, p.chains, AS_OF)
+    # Materialised once: the same rows are appended and returned.
+    out = publish.ancestry_rows(rows, targets, p.chains, AS_OF).checkpoint(eager=True)
     out.write.mode("append").parquet(f"{output_root(spark)}/lineage_rows")
     return out
 
@@ -119,12 +120,9 @@ def catalog_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     nodes = saved_graphs(spark, data_dir).nodes
     path = f"{output_root(spark)}/catalog_entries"
-    try:
+    existing = None
+    if path_exists(spark, path):
         existing = spark.read.parquet(path).select("entry_id").checkpoint(eager=True)
-    except Exception as err:  # nothing registered yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        existing = None
     entries = publish.catalog_entries(nodes, existing).checkpoint(eager=True)
     entries.write.mode("overwrite").parquet(path)
     return entries

@@ -13,6 +13,7 @@ import os
 import sys
 import time
 from collections.abc import Callable, Iterator
+from urllib.parse import urlparse
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -83,7 +84,11 @@ class FolderTransport:
     """
 
     def __init__(self, root: str):
-        self.root = root
+        # Spark reports local folders as ``file:`` URIs; Python file calls want the path.
+        parsed = urlparse(root)
+        if parsed.scheme not in ("", "file"):
+            raise ValueError(f"a drop folder must be on a mounted file system, not {parsed.scheme}://")
+        self.root = parsed.path if parsed.scheme == "file" else root
 
     def __call__(self, target: str, key: str, payload: str) -> int:
         folder = os.path.join(self.root, target)
