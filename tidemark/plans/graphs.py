@@ -42,8 +42,9 @@ def resolve_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     that is missing (``src``, ``dst`` or ``both``).
     """
     changes = graph_log.graph_changes(spark, data_dir)
-    nodes = merge_node_writes(graph_log.node_writes(changes))
-    live = merge_edge_writes(graph_log.edge_writes(changes))
+    # Merged once: the rejects are written and the kept edges returned from the same rows.
+    nodes = merge_node_writes(graph_log.node_writes(changes)).select(G, "node_id").checkpoint(eager=True)
+    live = merge_edge_writes(graph_log.edge_writes(changes)).checkpoint(eager=True)
     kept, rejects = graph_ops.resolve_edges(nodes, live)
     rejects.write.mode("overwrite").parquet(f"{output_root(spark)}/rejects/dangling_edges")
     return kept.select(G, "src_id", "dst_id", "edge_type", "confidence")
