@@ -84,7 +84,9 @@ def write_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     Rewriting a graph replaces its earlier copy. Returns the node and edge counts
     written per graph, read back from the saved tables.
     """
-    graph = saved_graphs(spark, data_dir)
+    merged = saved_graphs(spark, data_dir)
+    # Merged once: tables and documents are written from the same stored rows.
+    graph = graph_ops.Graph(merged.nodes.checkpoint(eager=True), merged.edges.checkpoint(eager=True))
     root = output_root(spark)
     graph_log.write_graph_tables(graph, f"{root}/saved")
     graph_log.write_graph_documents(graph, f"{root}/documents")
