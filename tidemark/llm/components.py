@@ -22,6 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     checkpoint_dir(links.sparkSession)
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = edges.checkpoint()  # the links may be costly to find, and every round reads them
     before = None
     while True:
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
