@@ -266,17 +266,10 @@ def flink_table_bindings(statements: DataFrame) -> DataFrame:
     flink = statements.where(F.col("engine") == "flink").withColumn(
         "sql", sqltext.strip_leading_sets(F.col("statement_text"))
     )
-    declared = flink.withColumn(
-        "raw_name", F.regexp_extract("sql", sqltext.CREATE_TABLE_AT_START, 1)
-    ).where(F.col("raw_name") != "")
+    sql = F.col("sql")
+    declared = flink.withColumn("table_name", sqltext.created_table(sql)).where(F.col("table_name").isNotNull())
     named = declared.select(
-        "environment_id",
-        "seq",
-        sqltext.last_segment(F.col("raw_name")).alias("table_name"),
-        F.coalesce(
-            F.nullif(F.regexp_extract("sql", sqltext.KAFKA_TOPIC_OPTION, 1), F.lit("")),
-            sqltext.last_segment(F.col("raw_name")),
-        ).alias("topic"),
+        "environment_id", "seq", "table_name", F.coalesce(sqltext.topic_option(sql), "table_name").alias("topic")
     )
     return named.groupBy("environment_id", "table_name").agg(F.max_by("topic", "seq").alias("topic"))
 
@@ -289,22 +282,13 @@ def flink_statement_names(statements: DataFrame) -> DataFrame:
     flink = statements.where(
         (F.col("engine") == "flink") & F.upper("state").isin(*LINEAGE_PHASES)
     ).withColumn("sql", sqltext.strip_leading_sets(F.col("statement_text")))
-    upper = F.upper("sql")
-    is_insert = upper.startswith("INSERT")
-    is_ctas = upper.startswith("CREATE TABLE") & F.col("sql").rlike(sqltext.CTAS)
-    kept = flink.where(is_insert | is_ctas)
-    sinks = F.array_distinct(
-        F.concat(
-            sqltext.mined_names(F.col("sql"), sqltext.INSERT_INTO),
-            sqltext.mined_names(F.col("sql"), sqltext.CTAS),
-        )
-    )
+    sql = F.col("sql")
+    is_ctas = sqltext.creates_from_query(sql)
+    kept = flink.where(F.upper("sql").startswith("INSERT") | is_ctas)
+    created = F.when(is_ctas, F.array(sqltext.created_table(sql))).otherwise(F.array().cast("array<string>"))
+    sinks = F.array_distinct(F.concat(sqltext.names_after(sql, "INSERT", "INTO"), created))
     sources = F.array_distinct(
-        F.concat(
-            sqltext.mined_names(F.col("sql"), sqltext.FROM_SOURCE),
-            sqltext.mined_names(F.col("sql"), sqltext.JOIN_SOURCE),
-            sqltext.mined_names(F.col("sql"), sqltext.WINDOW_SOURCE),
-        )
+        F.concat(sqltext.names_after(sql, "FROM"), sqltext.names_after(sql, "JOIN"), sqltext.windowed_tables(sql))
     )
     noise = F.array(*[F.lit(w) for w in sqltext.NOT_TABLE_NAMES])
 
@@ -376,9 +360,8 @@ def ksql_query_lineage(statements: DataFrame) -> DataFrame:
         "runtime_id",
         "statement_id",
         F.explode(
-            F.transform(
-                F.regexp_extract_all("statement_text", F.lit(sqltext.KSQL_SOURCE), 1),
-                lambda n: F.regexp_replace(n, r"^[`\"]+|[`\"]+$", ""),
+            F.concat(
+                *[F.transform(sqltext.words_after(F.col("statement_text"), w), lambda n: F.translate(n, '`"', "")) for w in ("FROM", "JOIN")]
             )
         ).alias("name"),
     ).withColumn("upper_name", F.upper("name"))

@@ -123,15 +123,18 @@ def merge_edge_writes(writes: DataFrame, keys: tuple[str, ...] = ("graph_id",))
         )
         .where(F.col("_last_op") == "add_edge")
     )
+    # An edge may lack its type or an end, so its two halves are matched null-safely.
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in k]
+    removed = state.select(*[F.col(c).alias(f"_{c}") for c in k], "_last_remove")
     first = (
         writes.where(is_add)
         .select(*k, "seq", "first_seen")
-        .join(state.select(*k, "_last_remove"), k)
+        .join(removed, same)
         .where(F.col("_last_remove").isNull() | (seq > F.col("_last_remove")))
-        .groupBy(*k)
+        .groupBy(*[F.col(c).alias(f"_{c}") for c in k])
         .agg(F.min_by(F.struct("first_seen"), seq).alias("_first"))
     )
-    return state.join(first, k).select(
+    return state.join(first, same).select(
         *k,
         "_add.confidence",
         empty_if_null_map(F.col("_add.attributes")).alias("attributes"),

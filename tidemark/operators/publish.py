@@ -222,7 +222,8 @@ def catalog_entries(nodes: DataFrame, existing: DataFrame | None = None) -> Data
     """Catalog entries for topics, Flink jobs, connectors, ksqlDB queries and consumer groups.
 
     ``entry_id`` is ``{prefix}-{cluster or env}-{name}`` with characters outside
-    ``[A-Za-z0-9_-]`` replaced by ``_``, lower-cased and cut to 200 characters. The
+    ``[A-Za-z0-9._-]`` replaced by ``_`` and lower-cased, followed by a hash of the node
+    id, so that names which differ only in such characters keep entries of their own. The
     fully qualified name wraps names holding a dot or a space in backticks. A node
     type needing a cluster is skipped without one (Flink jobs need an environment).
     ``action`` is ``update`` when ``existing`` (``entry_id``) holds the id, else ``create``.
@@ -235,7 +236,7 @@ def catalog_entries(nodes: DataFrame, existing: DataFrame | None = None) -> Data
     scope = F.when(F.col("needs_cluster"), nonempty("cluster_id")).otherwise(nonempty("environment_id"))
     entries = nodes.join(F.broadcast(rules), "node_type").where(scope.isNotNull() & nonempty("qualified_name").isNotNull())
     raw_id = F.concat_ws("-", F.col("prefix"), scope, F.col("qualified_name"))
-    entry_id = F.substring(F.lower(F.regexp_replace(raw_id, r"[^A-Za-z0-9_-]", "_")), 1, 200)
+    entry_id = F.concat_ws("-", F.lower(F.regexp_replace(raw_id, r"[^A-Za-z0-9._-]", "_")), F.sha2("node_id", 256))
     fqn = F.concat(F.col("platform"), F.lit(":"), scope, F.lit("."), backticked(F.col("qualified_name")))
     aspect = F.to_json(F.map_filter(F.col("attributes"), lambda k, v: F.array_contains(F.col("aspect_keys"), k) & v.isNotNull()))
     description = F.concat(F.initcap(F.translate("node_type", "_", " ")), F.lit(" "), F.col("qualified_name"))

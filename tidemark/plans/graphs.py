@@ -222,7 +222,7 @@ def neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Weakly connected components over every edge except ``has_schema`` ones."""
-    pairs = edges.where(F.col("edge_type").isNull() | (F.col("edge_type") != "has_schema")).select(
+    pairs = edges.where(F.col("edge_type").isNull() | (~F.col("edge_type").eqNullSafe("has_schema"))).select(
         G, F.col("src_id").alias("a"), F.col("dst_id").alias("b")
     )
     return traverse.weak_components(spark, pairs)
@@ -290,7 +290,7 @@ def stage_depth(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("node_type").isNull() | (F.col("node_type") != "schema")
     ).select(G, "node_id")
     edges = (
-        graph.edges.where(F.col("edge_type") != "has_schema")
+        graph.edges.where(~F.col("edge_type").eqNullSafe("has_schema"))
         .join(nodes.withColumnRenamed("node_id", "src_id"), [G, "src_id"], "left_semi")
         .join(nodes.withColumnRenamed("node_id", "dst_id"), [G, "dst_id"], "left_semi")
     )
@@ -361,7 +361,7 @@ def cut_subgraph(
     Connectivity is judged on the full graph without ``has_schema`` edges; schema
     nodes and ``has_schema`` edges never appear.
     """
-    flow = graph.edges.where(F.col("edge_type") != "has_schema")
+    flow = graph.edges.where(~F.col("edge_type").eqNullSafe("has_schema"))
     kept = graph.nodes.where(
         F.col("node_type").isin(*node_types) & (F.col("node_type") != "schema")
     ).select(G, "node_id")

@@ -39,7 +39,7 @@ def _send(transport: Transport, target: str, key: str, payload: str, retries: in
         try:
             code, error = int(transport(target, key, payload)), None
         except Exception as err:  # a transport error is reported on the row, not raised
-            code, error = None, f"{type(err).__name__}: {err}"[:300]
+            code, error = None, f"{type(err).__name__}: {err}"
         if code is not None and code in RETRY_STATUSES and attempts <= retries:
             time.sleep(backoff * (2 ** (attempts - 1)))
             continue

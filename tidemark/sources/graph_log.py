@@ -50,11 +50,7 @@ def node_writes(changes: DataFrame) -> DataFrame:
 
 def edge_writes(changes: DataFrame) -> DataFrame:
     """``add_edge`` and ``remove_edge`` rows as edge writes with parsed attributes."""
-    return changes.where(
-        F.col("op").isin("add_edge", "remove_edge")
-        & F.col("src_id").isNotNull()
-        & F.col("dst_id").isNotNull()
-    ).select(
+    return changes.where(F.col("op").isin("add_edge", "remove_edge")).select(
         "graph_id",
         "seq",
         "op",
