@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 MIN_COSINE = 0.6
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying)[^/]*$"
 
-# Words of running English, the commonest first.
+# Words of running English, the commonest first. Nearly every text has them, so they weigh little.
+COMMON_WEIGHT = 0.2
 COMMON = "the of and to in a is for on that by this with are as or an any use".split()
 
 # Short notices by SPDX identifier, as they stand in file headers and licence files.
@@ -44,6 +45,7 @@ def _vectors(templates: tuple[tuple[str, str], ...]) -> tuple[list[dict[str, flo
     counts = [_terms(text) for _, text in templates]
     holders = Counter(t for c in counts for t in c)
     weight = {t: math.log((1 + len(counts)) / (1 + n)) + 1 for t, n in holders.items()}
+    weight |= dict.fromkeys(COMMON, COMMON_WEIGHT)
     vectors = []
     for c in counts:
         norm = math.sqrt(sum((n * weight[t]) ** 2 for t, n in c.items()))
