@@ -72,6 +72,11 @@ def _sets(texts: pa.Array, size: int):
     return (shingles(hashes[a:b], size) for a, b in zip(bounds, bounds[1:]))
 
 
+def _node(items: np.ndarray) -> int:
+    """A hash of the whole set, which equal sets share."""
+    return int(mix(np.array([mix(items).sum(dtype=np.uint64) + np.uint64(len(items))])).view(np.int64)[0])
+
+
 def _sketched(text: Column, size: int) -> Column:
     @F.arrow_udf("struct<n: long, node: long, registers: binary, bands: array<long>>")
     def make(texts: pa.Array) -> pa.Array:
@@ -79,7 +84,7 @@ def _sketched(text: Column, size: int) -> Column:
         for items in _sets(texts, size):
             own = sketch(items) if len(items) else None
             n.append(len(items))
-            node.append(int(mix(np.array([mix(items).sum(dtype=np.uint64) + np.uint64(len(items))])).view(np.int64)[0]))
+            node.append(_node(items))
             registers.append(own.tobytes() if len(items) else None)
             bands.append(band_keys(own) if len(items) else None)
         return pa.StructArray.from_arrays(
@@ -95,12 +100,15 @@ def _sketched(text: Column, size: int) -> Column:
     return make(text)
 
 
-def _set_of(text: Column, size: int) -> Column:
+def _set_of(text: Column, node: Column, size: int) -> Column:
+    """The set of a text, or null if it isn't the one that ``node`` stands for."""
+
     @F.arrow_udf("binary")
-    def make(texts: pa.Array) -> pa.Array:
-        return pa.array([items.tobytes() for items in _sets(texts, size)], pa.binary())
+    def make(texts: pa.Array, nodes: pa.Array) -> pa.Array:
+        pairs = zip(_sets(texts, size), nodes.to_pylist())
+        return pa.array([items.tobytes() if _node(items) == node else None for items, node in pairs], pa.binary())
 
-    return make(text)
+    return make(text, node)
 
 
 def _common(a: Column, b: Column) -> Column:
@@ -115,6 +123,15 @@ def _common(a: Column, b: Column) -> Column:
     return count(a, b)
 
 
+def _estimate(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
+    @F.arrow_udf("double")
+    def likeliest(left: pa.Array, right: pa.Array, n_left: pa.Array, n_right: pa.Array) -> pa.Array:
+        one, other = (np.stack([np.frombuffer(r.as_py(), np.uint16) for r in side]) for side in (left, right))
+        return pa.array(estimate_overlap(one, other, n_left.to_numpy(), n_right.to_numpy()))
+
+    return likeliest(a, b, size_a, size_b)
+
+
 def _link_groups(frame: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     """Confirmed links between the groups of one bucket, one at most for any two groups.
 
@@ -172,23 +189,35 @@ def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
     )
     buckets = bands.join(hubs.select("key", "hub"), "key").checkpoint()
 
-    wanted = buckets.select("node").distinct().join(distinct, "node").select(F.col("id").alias("doc_id"), "node")
-    sets = docs.join(wanted, "doc_id").select("node", "text")
-    sets = sets.select("node", _set_of(F.col("text"), shingle_words).alias("items"))
-    details = owners.select("node", "n", "registers").dropDuplicates(["node"])
-    sets = sets.join(details, "node").where(F.octet_length("items") == 8 * F.col("n")).dropDuplicates(["node"]).checkpoint()
-
-    # First every set is compared with the bucket leader that it meets most often.
+    # First every set is compared with the bucket leader that it meets most often, if their sketches
+    # make a link likely. Only then do whole sets move, and each of them once.
+    details = owners.select("node", "doc_id", "n", "registers").dropDuplicates(["node"])
     meetings = buckets.where("node <> hub").groupBy("node", "hub").agg(F.count(F.lit(1)).alias("times"))
-    pairs = meetings.groupBy("node").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub"))
-    one = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("items").alias("items_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("items").alias("items_b"))
-    compared = (
-        pairs.select(F.col("node").alias("a"), F.col("hub").alias("b"))
-        .join(one, "a")
-        .join(other, "b")
+    leaders = meetings.groupBy("node").agg(F.max_by("hub", F.struct("times", "hub")).alias("hub"))
+    likely = (
+        leaders.join(details.select("node", F.col("n").alias("n_a"), F.col("registers").alias("r_a")), "node")
+        .join(details.select(F.col("node").alias("hub"), F.col("n").alias("n_b"), F.col("registers").alias("r_b")), "hub")
         .where(100 * F.least("n_a", "n_b") >= min_percent * F.greatest("n_a", "n_b"))
-        .select("a", "b", "n_a", "n_b", _common(F.col("items_a"), F.col("items_b")).alias("common"))
+        .where(_estimate(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b")) >= MIN_ESTIMATE)
+        .select("node", "hub")
+    )
+    wanted = buckets.select("node").distinct().join(details, "node").join(likely, "node", "left")
+    # Rows that repeat an id may differ in text, so each set is checked to be the one wanted.
+    sets = (
+        docs.join(wanted, "doc_id")
+        .select("doc_id", "node", "hub", "n", "registers", _set_of(F.col("text"), F.col("node"), shingle_words).alias("items"))
+        .where(F.col("items").isNotNull())
+        .dropDuplicates(["doc_id", "node"])
+        .drop("doc_id")
+        .checkpoint()
+    )
+    one = sets.where(F.col("hub").isNotNull()).select(
+        F.col("node").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("items").alias("items_a")
+    )
+    other = sets.join(likely.select(F.col("hub").alias("node")).distinct(), "node", "left_semi")
+    other = other.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("items").alias("items_b"))
+    compared = one.join(other, "b").select(
+        "a", "b", "n_a", "n_b", _common(F.col("items_a"), F.col("items_b")).alias("common")
     )
     links = compared.where(100 * F.col("common") >= min_percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
     links = links.select("a", "b").checkpoint()
@@ -212,7 +241,7 @@ def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
         labelled.drop("n").join(open_, "key")
         .select("key", "node", "label", F.explode(meets).alias("m"))
         .select("key", "node", "label", "m.x", "m.y")
-        .join(sets, "node")
+        .join(sets.drop("hub"), "node")
     )
     more = pieces.groupBy("key", "x", "y").applyInPandas(lambda f: _link_groups(f, min_percent), "a long, b long")
     components = connected_components(links.union(more.distinct()))
