@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark import StorageLevel
@@ -97,6 +98,12 @@ def output_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark"
 
 
+def lasting_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Folder in which ``job`` keeps its state over ``data_dir`` from one run to the next."""
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:32]
+    return f"{output_root(spark)}/{job}/{name}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import output_root
+from tidemark.context import RoundCutter, output_root
 from tidemark.functions.columns import ATTR_MAP, node_id, topic_id
 from tidemark.operators import extract
 from tidemark.operators import graph as graph_ops
@@ -63,6 +63,25 @@ def _edge(stage, src, dst, etype, confidence=None, attrs=None) -> list:
     ]
 
 
+def table_places(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``source_table``, ``env`` and ``cl`` of the seeds and all tables that ``links`` derive from them.
+
+    A derived table belongs where the nearest seed above it does, so it has one id wherever
+    links name it. Of equally near places the first in order counts.
+    """
+    cutter = RoundCutter(spark)
+    place = F.min(F.struct("env", "cl")).alias("at")
+    moves = cutter.pin(links.select("source_table", "target_table").distinct())
+    seeds = seeds.select("source_table", F.coalesce("env", F.lit("")).alias("env"), "cl")
+    layer = cutter(seeds.groupBy("source_table").agg(place).select("source_table", "at.*"))
+    found = layer
+    while cutter.rows:
+        step = layer.join(moves, "source_table").groupBy(F.col("target_table").alias("source_table")).agg(place)
+        layer = cutter(step.select("source_table", "at.*").join(found, "source_table", "left_anti"))
+        found = found.union(layer)
+    return found
+
+
 def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Node and edge observations of every extractor, as one lazy union each."""
     def t(name: str) -> DataFrame:
@@ -182,27 +201,29 @@ def observations(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     links = reached_table_links(spark, data_dir).checkpoint(eager=True)
     seeds = cat.where(c("catalog_type") == "UNITY").select(
         c("qualified_name").alias("source_table"), c("environment_id").alias("env"), c("cluster_id").alias("cl")
-    ).dropDuplicates(["source_table"])
-    placed = links.join(seeds, "source_table", "left")
+    )
+    places = table_places(spark, links, seeds).checkpoint()
+    targets = places.select(c("source_table").alias("target_table"), c("env").alias("target_env"), c("cl").alias("target_cl"))
+    placed = links.join(places, "source_table").join(targets, "target_table")
 
-    def uc(name: Column) -> Column:
-        return node_id("databricks", "uc_table", F.coalesce("env", F.lit("")), name)
+    def uc(side: str) -> Column:
+        return node_id("databricks", "uc_table", "env" if side == "source_table" else "target_env", side)
 
-    for col in ("source_table", "target_table"):
+    for col, env, cluster in (("source_table", "env", "cl"), ("target_table", "target_env", "target_cl")):
         nodes.append(placed.select(*_node(
-            "derived", uc(c(col)), "databricks", "catalog_table", c(col), F.coalesce("env", F.lit("")), c("cl"),
+            "derived", uc(col), "databricks", "catalog_table", c(col), c(env), c(cluster),
             catalog_type=F.lit("UNITY"), attrs=_attrs(derived=c("derived")) if col == "target_table" else None,
         )))
     direct = placed.where(F.size(F.coalesce("notebooks", F.array())) == 0)
-    edges.append(direct.select(*_edge("derived", uc(c("source_table")), uc(c("target_table")), "transforms")))
+    edges.append(direct.select(*_edge("derived", uc("source_table"), uc("target_table"), "transforms")))
     via = placed.select("*", F.explode("notebooks").alias("nb"))
-    nb = node_id("databricks", "notebook", F.coalesce("env", F.lit("")), c("nb.notebook_id").cast("string"))
+    nb = node_id("databricks", "notebook", "env", c("nb.notebook_id").cast("string"))
     nodes.append(via.select(*_node(
-        "derived", nb, "databricks", "notebook", c("nb.notebook_id").cast("string"), F.coalesce("env", F.lit("")),
+        "derived", nb, "databricks", "notebook", c("nb.notebook_id").cast("string"), c("env"),
         attrs=_attrs(workspace_id=c("nb.workspace_id")),
     )))
-    edges.append(via.select(*_edge("derived", uc(c("source_table")), nb, "transforms")))
-    edges.append(via.select(*_edge("derived", nb, uc(c("target_table")), "transforms")))
+    edges.append(via.select(*_edge("derived", uc("source_table"), nb, "transforms")))
+    edges.append(via.select(*_edge("derived", nb, uc("target_table"), "transforms")))
 
     node_obs = nodes[0]
     for n in nodes[1:]:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import output_root
+from tidemark.context import lasting_folder, output_root
 from tidemark.functions.columns import glob_to_regex
 from tidemark.operators import events as ev
 from tidemark.operators import traverse
@@ -42,12 +40,12 @@ def read_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_run_events(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Append the valid events to the event store, keyed by ``seq``, and report how many were added.
 
-    Without ``store_path`` a new store is started under the output folder, one per
-    call. Appending into an existing store skips every ``seq`` it already holds, so a
-    rerun after a stop adds no event twice.
+    Every ``seq`` that the store already holds is skipped, so a second run over the same
+    input adds nothing. Without ``store_path`` each data folder has a store of its own
+    under the output folder.
     """
     if store_path is None:
-        store_path = f"{output_root(spark)}/event_store/{uuid.uuid4().hex}"
+        store_path = lasting_folder(spark, "event_store", data_dir)
     added = run_events.append_to_store(valid_events(spark, data_dir), store_path)
     return spark.createDataFrame([(added,)], "appended bigint")
 

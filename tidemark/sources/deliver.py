@@ -2,20 +2,20 @@
 
 Delivery runs inside the executors (``mapInPandas``, Arrow batches) with a
 caller-supplied transport: a function ``(target, key, payload) -> HTTP-like status``.
-Transient statuses are retried with back-off; permission and not-found answers are
+Transient statuses and transport errors are retried with back-off; permission and not-found answers are
 benign skips; anything else is a failure. Keys are deterministic, so a task retried
 by Spark sends the same key again and the receiver can de-duplicate.
 """
 
 from __future__ import annotations
 
-import os
 import sys
 import time
 from collections.abc import Callable, Iterator
-from urllib.parse import urlparse
+from urllib.parse import quote
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def _send(transport: Transport, target: str, key: str, payload: str, retries: in
             code, error = int(transport(target, key, payload)), None
         except Exception as err:  # a transport error is reported on the row, not raised
             code, error = None, f"{type(err).__name__}: {err}"
-        if code is not None and code in RETRY_STATUSES and attempts <= retries:
+        if (code is None or code in RETRY_STATUSES) and attempts <= retries:
             time.sleep(backoff * (2 ** (attempts - 1)))
             continue
         break
@@ -57,7 +57,8 @@ def deliver(payloads: DataFrame, transport: Transport, retries: int = 3, backoff
     """Send every ``(target, key, payload)`` row and return its outcome.
 
     Returns ``(target, key, status, http_status, attempts, error)`` with status
-    ``sent``, ``skipped`` or ``failed``.
+    ``sent``, ``skipped`` or ``failed``. Every action on the result sends the rows again, so
+    write it to a table first and read the outcomes there.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -84,16 +85,13 @@ class FolderTransport:
     """
 
     def __init__(self, root: str):
-        # Spark reports local folders as ``file:`` URIs; Python file calls want the path.
-        parsed = urlparse(root)
-        if parsed.scheme not in ("", "file"):
-            raise ValueError(f"a drop folder must be on a mounted file system, not {parsed.scheme}://")
-        self.root = parsed.path if parsed.scheme == "file" else root
+        # Any shared file system that Arrow knows by its scheme, or a mounted folder.
+        self.root = root if ":/" in root else f"file://{root}"
 
     def __call__(self, target: str, key: str, payload: str) -> int:
-        folder = os.path.join(self.root, target)
-        os.makedirs(folder, exist_ok=True)
-        safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in key)
-        with open(os.path.join(folder, f"{safe}.json"), "w", encoding="utf-8") as fh:
-            fh.write(payload)
+        files, root = fs.FileSystem.from_uri(self.root)
+        folder = f"{root}/{quote(target, safe='')}"
+        files.create_dir(folder, recursive=True)
+        with files.open_output_stream(f"{folder}/{quote(key, safe='')}.json") as out:
+            out.write(payload.encode())
         return 200
