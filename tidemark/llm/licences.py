@@ -88,10 +88,12 @@ def find_licences(
     telling = r"(?<![a-z0-9])(?:" + "|".join(_telling(vectors, min_cosine)) + r")(?![a-z0-9])"
     whole = F.when(F.col("path").rlike(LICENCE_FILE), F.array("text")).otherwise(F.array().cast("array<string>"))
     lines = F.when(F.col("text").rlike(telling), F.concat(F.split("text", "\n"), whole))
-    passages = files.select(
-        "path", F.explode(F.filter(lines, lambda p: p.rlike(telling))).alias("passage")
-    ).distinct()
-    passages = passages.withColumn("passage_id", F.xxhash64("passage"))
+    # Grouped by what the sums below are grouped by, so that terms need not be shuffled again.
+    passages = (
+        files.select("path", F.explode(F.filter(lines, lambda p: p.rlike(telling))).alias("passage"))
+        .groupBy("path", F.xxhash64("passage").alias("passage_id"))
+        .agg(F.min("passage").alias("passage"))
+    )
     terms = (
         passages.select("path", "passage_id", F.explode(F.regexp_extract_all("passage", F.lit("[a-z0-9]+"), F.lit(0))).alias("term"))
         .groupBy("path", "passage_id", "term")
