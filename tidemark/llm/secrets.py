@@ -50,7 +50,36 @@ RULES = (
     Rule("access", "AKIA[A-Z0-9]+", 0, 16, ("AKIA",)),
     # Runs below 32 digits fail anyway and hold no longer run, so they are never matched.
     Rule("hex", "[0-9a-f]{32,}", 0, 32),
+    # A block that is cut off before its end is found by its first line.
+    Rule(
+        "private_key",
+        r"-----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+        r"(?:(?:(?!-----)[\x00-\x7F])*+-----END\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----)?",
+        0,
+        1,
+        ("PRIVATE KEY",),
+    ),
+    Rule(
+        "github",
+        r"(?<![A-Za-z0-9])(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{36,})",
+        0,
+        40,
+        ("ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_"),
+    ),
+    Rule("slack", r"(?<![A-Za-z0-9])(?:xox[a-z]|xapp)-[A-Za-z0-9-]{10,}", 0, 15, ("xox", "xapp-")),
+    Rule("jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+", 0, 20, ("eyJ",)),
+    # The scheme is bounded, so that long words without one stay linear.
+    Rule(
+        "url_password",
+        r"""(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\x00-\x20"'<>/?\#:@\x7F-\xFF]{0,256}:"""
+        r"""([^\x00-\x20"'<>/?\#@\x7F-\xFF]{1,512})@[A-Za-z0-9.\[-]+""",
+        1,
+        1,
+        ("://",),
+    ),
 )
+# Kinds that the digest of a document's secrets covers; it stays the same when rules are added.
+BASE_KINDS = ("assign", "access", "hex")
 _FOUND = "array<struct<rule: string, start: long, end: long>>"
 
 
@@ -153,17 +182,17 @@ def scan_history(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RUL
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, all spans and a digest of them.
+    """Secrets of every document: counts and a digest of the base kinds, and the spans of all kinds.
 
     The documents are scanned as a history of their own with a new ledger.
     """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select(F.col("doc_id").alias("path"), "text")
     ledger = f"{checkpoint_dir(spark)}/secret-ledger-{uuid.uuid4().hex}"
     found = scan_history(docs, ledger)
-    spans = F.array_join(
-        F.transform("found", lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
-        ",",
-    )
+
+    def told(spans: Column) -> Column:
+        texts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+        return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
@@ -173,6 +202,6 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         count("assign").alias("n_assign"),
         count("access").alias("n_access"),
         count("hex").alias("n_hex"),
-        F.sha2(spans, 256).alias("base_sha256"),
-        spans.alias("spans"),
+        F.sha2(told(F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))), 256).alias("base_sha256"),
+        told(F.col("found")).alias("spans"),
     )
