@@ -25,10 +25,22 @@ MIN_LANGUAGE_SCORE = 0.25
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no known language, such as null and letterless ones; fill in missing languages."""
-    found = docs.withColumn("_found", language_of(F.col("text"), language_profiles(docs)))
-    known = found.where((F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "_found.lang")).select(*COLUMNS)
+    """Drop null and letterless documents and those that are no prose; fill in missing languages.
+
+    Profiles are learned from the documents that have a language. A document most of whose letters
+    are in none of them, as in a script of its own or when no document has a language, cannot be
+    judged by them: it stays as it is.
+    """
+    profiles = language_profiles(docs)
+    found = docs.withColumn("_found", language_of(F.col("text"), profiles))
+    near = (F.col("_found.lang") != UNKNOWN) & (F.col("_found.score") >= MIN_LANGUAGE_SCORE)
+    letters = F.regexp_replace(F.lower("text"), r"\P{L}+", "")
+    # Codes of single letters are their code points.
+    known = "".join(rf"\x{{{gram:x}}}" for gram in sorted({int(g) for p in profiles.values() for g in p if g <= 0x10FFFF}))
+    strange = F.regexp_replace(letters, f"[{known}]+", "") if known else letters
+    unjudged = (F.char_length(letters) > 0) & (2 * F.char_length(strange) > F.char_length(letters))
+    kept = found.withColumn("_near", near).where(F.when(F.col("_near"), True).otherwise(unjudged))
+    return kept.withColumn("lang", F.coalesce("lang", F.when(F.col("_near"), F.col("_found.lang")))).select(*COLUMNS)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
