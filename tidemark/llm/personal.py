@@ -35,6 +35,7 @@ def passes_luhn(match: Column) -> Column:
 
 def passes_mod97(match: Column) -> Column:
     """Whether an account number, its first four characters put last, leaves 1 modulo 97."""
+    match = F.regexp_replace(match, "[^A-Z0-9]", "")
     turned = F.concat(F.substring(match, 5, 64), F.substring(match, 1, 4))
     values = F.transform(
         _chars(turned), lambda c: F.when(c.rlike("[0-9]"), c.cast("int")).otherwise(F.ascii(c) - 55)
@@ -55,6 +56,41 @@ def _digit_count(low: int, high: int) -> Callable[[Column], Column]:
     return lambda match: F.char_length(_digits(match)).between(low, high)
 
 
+# Characters of an account number by country. They tell where a number in groups ends when words
+# in capitals follow it.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in one run, or in groups of four with single spaces between them."""
+    grouped = []
+    for length, countries in ACCOUNT_LENGTHS.items():
+        full, rest = divmod(length - 4, 4)
+        last = rf"[\x20\xA0][A-Z0-9]{{{rest}}}" if rest else ""
+        grouped.append(rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[\x20\xA0][A-Z0-9]{{4}}){{{full}}}{last}")
+    forms = "|".join([r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}", *grouped])
+    return rf"(?<![A-Za-z0-9])(?:{forms})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Detector:
     """Proposes ``pattern`` where ``hint`` occurs; ``confirm`` says which proposals stay.
@@ -105,8 +141,8 @@ DETECTORS = (
     ),
     Detector(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])",
-        lambda t: t.rlike(r"[A-Z]{2}[0-9]{2}[A-Z0-9]{11}"),
+        _account_pattern(),
+        lambda t: t.rlike(r"[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11}|[\x20\xA0][A-Z0-9]{4}[\x20\xA0])"),
         passes_mod97,
         0.8,
         "iban|account|bank",
