@@ -384,7 +384,7 @@ def apply_notebook_jobs(notebooks: DataFrame, jobs: DataFrame, runs: DataFrame)
             "node_id",
             "job_id",
             F.col("name").alias("job_name"),
-            F.concat_ws(" ", "schedule_cron", "schedule_timezone").alias("schedule"),
+            F.when(F.col("schedule_cron").isNotNull(), F.concat_ws(" ", "schedule_cron", "schedule_timezone")).alias("schedule"),
             "schedule_paused",
             "creator",
             "notebook_path",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import output_root
-from tidemark.functions.columns import ATTR_MAP, is_blank
+from tidemark.functions.columns import ATTR_MAP, is_blank, nonempty
 from tidemark.operators import extract, traverse
 from tidemark.sources.schemas import INVENTORY_TABLES
 from tidemark.sources.tables import read_table, read_table_checked
@@ -169,6 +169,32 @@ def catalog_table_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("node_id", "src_id", "catalog_type", "qualified_name")
 
 
+def catalog_query_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query nodes and edges of the warehouse processes that read a known warehouse table.
+
+    Known are the tables registered for topics and those of the catalog listing; the latter have
+    no environment unless they are registered too.
+    """
+    warehouse = F.col("catalog_type") == "BIGQUERY"
+    registered = (
+        extract.catalog_table_nodes(_t(spark, data_dir, "tableflow_topics"), _t(spark, data_dir, "kafka_clusters"))
+        .where(warehouse)
+        .select("environment_id", "qualified_name")
+        .distinct()
+    )
+    listed = _t(spark, data_dir, "catalog_listing").where(warehouse).select(F.lit("").alias("environment_id"), "qualified_name")
+    tables = registered.unionByName(listed.distinct().join(registered, "qualified_name", "left_anti"))
+    links = _t(spark, data_dir, "process_links")
+    processes = links.groupBy("process").agg(F.min(nonempty("display_name")).alias("display_name"))
+    nodes, edges = extract.catalog_query_hops(tables, links.select("process", "source_fqn", "target_fqn").distinct(), processes)
+    none = F.lit(None).cast("string")
+    return nodes.select(
+        F.lit("node").alias("kind"), "node_id", "node_type", "display_name", none.alias("src_id"), none.alias("dst_id")
+    ).unionByName(
+        edges.select(F.lit("edge").alias("kind"), F.col("edge_type").alias("node_type"), "src_id", "dst_id"), allowMissingColumns=True
+    )
+
+
 def reached_table_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog lineage links whose source is reachable from the registered lake tables.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.context import AS_OF, LOOKBACK_START
+from tidemark.functions.columns import nonempty
 from tidemark.operators import enrich, extract
 from tidemark.plans.graphs import flow_components
 from tidemark.sources.graph_log import saved_graphs
@@ -16,6 +17,45 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def apply_governance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owners, descriptions and tags of the governance catalog on the topics of every graph."""
+    return enrich.apply_governance(saved_graphs(spark, data_dir).nodes, _t(spark, data_dir, "governance"))
+
+
+def apply_notebook_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled jobs and their latest runs for every notebook, one row per notebook and job.
+
+    The catalog listing names the jobs of a notebook. Notebooks that it names and no saved graph
+    holds have no graph and their notebook id as node id; notebooks without a job have nulls.
+    """
+    saved = saved_graphs(spark, data_dir).nodes.where(F.col("node_type") == "notebook").select(
+        "graph_id", "node_id", F.col("qualified_name").alias("notebook")
+    )
+    listed = (
+        extract.table_links(_t(spark, data_dir, "catalog_listing"))
+        .select(F.explode("notebooks").alias("nb"), F.filter("job_ids", lambda j: j.isNotNull()).alias("job_ids"))
+        .select(F.col("nb.notebook_id").cast("string").alias("notebook"), F.explode_outer("job_ids").alias("job_id"))
+        .groupBy("notebook")
+        .agg(F.collect_set("job_id").alias("job_ids"))
+    )
+    notebooks = saved.join(listed, "notebook", "full").select(
+        "graph_id", F.coalesce("node_id", "notebook").alias("node_id"), F.explode_outer("job_ids").alias("job_id")
+    )
+    jobs = _t(spark, data_dir, "jobs").select(
+        "job_id",
+        nonempty("name").alias("name"),
+        F.col("schedule.quartz_cron_expression").alias("schedule_cron"),
+        F.col("schedule.timezone_id").alias("schedule_timezone"),
+        (F.col("schedule.pause_status") == "PAUSED").alias("schedule_paused"),
+        nonempty("creator").alias("creator"),
+        "notebook_path",
+    )
+    runs = _t(spark, data_dir, "job_runs").select(
+        "job_id", "run_id", "states.life_cycle_state", "states.result_state", "start_time_ms"
+    )
+    return enrich.apply_notebook_jobs(notebooks, jobs, runs)
+
+
 def last_hour_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.throughput(_t(spark, data_dir, "metric_points"), LOOKBACK_START, AS_OF)
 

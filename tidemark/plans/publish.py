@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.context import AS_OF, output_root, path_exists
+from tidemark.functions.columns import nonempty
 from tidemark.operators import publish
 from tidemark.operators.graph import Graph
 from tidemark.plans.graphs import ancestors
 from tidemark.sources.graph_log import saved_graphs
+from tidemark.sources.tables import read_table
 
 
 def catalog_targets(nodes: DataFrame, catalog_type: str | None = None) -> DataFrame:
@@ -151,3 +153,18 @@ def publish_catalog_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{root}/{name}")
         counts.append((name, spark.read.parquet(f"{root}/{name}").count()))
     return spark.createDataFrame(counts, "output string, rows bigint")
+
+
+def process_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processes of the warehouse catalog matched to the jobs of the saved graphs.
+
+    The display name of a streaming job's process is the job's namespace and name.
+    """
+    name = nonempty("display_name")
+    streaming = F.startswith(name, F.lit("confluent://"))
+    processes = read_table(spark, data_dir, "process_links").where(F.col("process").isNotNull()).select(
+        "process",
+        F.when(streaming, F.regexp_replace(name, "^confluent://[^:]*:", "")).otherwise(name).alias("display_name"),
+        F.when(streaming, name).otherwise(nonempty("origin_name")).alias("origin_name"),
+    )
+    return publish.process_links(saved_graphs(spark, data_dir).nodes, processes.distinct())

@@ -82,6 +82,21 @@ _DDL = {
         "l_quantity double, l_extendedprice double, l_discount double, l_tax double, "
         "l_returnflag string, l_linestatus string, l_shipdate timestamp_ntz"
     ),
+    "governance": (
+        "environment_id string, name string, owner string, description string, classifications array<string>"
+    ),
+    "jobs": (
+        "job_id bigint, name string, "
+        "schedule struct<quartz_cron_expression: string, timezone_id: string, pause_status: string>, "
+        "creator string, notebook_path string"
+    ),
+    "job_runs": (
+        "job_id bigint, run_id bigint, "
+        "states struct<life_cycle_state: string, result_state: string, state_message: string>, start_time_ms bigint"
+    ),
+    "process_links": (
+        "process string, source_fqn string, target_fqn string, display_name string, origin_name string"
+    ),
 }
 
 # Declared schemas as DDL text, which Spark's readers take directly.
