@@ -33,3 +33,10 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(500, i) for i in range(501, 560)] + [(7, 7)]
     found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r["id"]: r["component"] for r in found} == {i: 100 for i in range(100, 141)} | {i: 500 for i in range(500, 560)}
+
+
+def test_copies_that_differ_by_rounding(spark):
+    vector = np.random.default_rng(2).normal(size=24)
+    rows = [(i, (vector * (1 + i / 7)).tolist()) for i in range(600)]
+    found = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(599, 0)}

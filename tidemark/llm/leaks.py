@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import shingles, word_hashes
+from tidemark.llm.words import row_slices, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
@@ -46,20 +46,18 @@ class Index:
     ids: tuple[int, ...]
     words: np.ndarray
     blocks: tuple[Block, ...]
+    hashes: tuple[np.ndarray, ...]
     runs: tuple[np.ndarray, ...]
     longest: int
 
 
 def build_index(ids: list[int], texts: list[str], block_items: int = BLOCK_ITEMS) -> Index:
-    """Index the items that have at least ``SHINGLE_WORDS`` words.
-
-    Shorter ones say nothing: such a run of words turns up by chance.
-    """
+    """Index the items that have a word."""
     hashes, bounds = word_hashes(pa.array(texts, pa.string()))
-    items = [(i, hashes[a:b]) for i, a, b in zip(ids, bounds, bounds[1:]) if b - a >= SHINGLE_WORDS]
+    items = [(i, hashes[a:b]) for i, a, b in zip(ids, bounds, bounds[1:]) if b > a]
     items.sort(key=lambda x: (len(x[1]), x[0]))
     if not items:
-        return Index((), np.zeros(0, np.uint64), (), (), 0)
+        return Index((), np.zeros(0, np.uint64), (), (), (), 0)
     lengths = np.array([len(w) for _, w in items])
     item_of = np.repeat(np.arange(len(items)), lengths)
     words, term = np.unique(np.concatenate([w for _, w in items]), return_inverse=True)
@@ -78,7 +76,7 @@ def build_index(ids: list[int], texts: list[str], block_items: int = BLOCK_ITEMS
         starts = np.searchsorted(term[own], np.arange(len(words) + 1))
         blocks.append(Block(np.arange(low, min(low + block_items, len(items))), starts, item[own] - low, impact[own], bound))
     runs = tuple(shingles(w, SHINGLE_WORDS) for _, w in items)
-    return Index(tuple(i for i, _ in items), words, tuple(blocks), runs, int(lengths.max()))
+    return Index(tuple(i for i, _ in items), words, tuple(blocks), tuple(w for _, w in items), runs, int(lengths.max()))
 
 
 def _passage_terms(hashes: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
@@ -114,6 +112,20 @@ def _scores(passage: np.ndarray, term: np.ndarray, block: Block, min_score: floa
     return hits // len(block.items), block.items[hits % len(block.items)], scores[hits]
 
 
+def _in_order(item: np.ndarray, passage: np.ndarray) -> float:
+    """Share of an item's words that the most similar stretch of a passage keeps.
+
+    One minus the least number of words to change, add or leave out, by length of the item.
+    """
+    at = np.arange(len(passage) + 1)
+    cost = np.zeros(len(passage) + 1, np.int64)
+    for word in item:
+        below = cost + 1
+        below[1:] = np.minimum(below[1:], cost[:-1] + (passage != word))
+        cost = np.minimum.accumulate(below - at) + at
+    return max(0.0, 1 - int(cost.min()) / len(item))
+
+
 def search(texts: pa.Array, index: Index, min_score: float, min_overlap: float) -> list[list[dict]]:
     """Items in each text of a batch, by item.
 
@@ -127,7 +139,7 @@ def search(texts: pa.Array, index: Index, min_score: float, min_overlap: float)
     passage, term = _passage_terms(hashes, index)
     order = np.argsort(passage, kind="stable")
     passage, term = passage[order], term[order]
-    best: dict[tuple[int, int], float] = {}
+    best: dict[tuple[int, int], list[tuple[float, int]]] = {}
     for low in range(0, len(hashes) // index.longest + 1, _PASSAGES):
         part = slice(*np.searchsorted(passage, (low, low + _PASSAGES)))
         for block in index.blocks:
@@ -136,15 +148,23 @@ def search(texts: pa.Array, index: Index, min_score: float, min_overlap: float)
                 first = np.searchsorted(bounds, start, "right") - 1
                 last = np.searchsorted(bounds, start + 2 * index.longest, "left")
                 for row in range(first, min(last, len(texts))):
-                    key = (row, int(item))
-                    best[key] = max(best.get(key, 0.0), float(score))
+                    best.setdefault((row, int(item)), []).append((float(score), start))
     runs: dict[int, np.ndarray] = {}
-    for (row, item), score in sorted(best.items(), key=lambda x: (x[0][0], index.ids[x[0][1]])):
-        if row not in runs:
-            runs = {row: shingles(hashes[bounds[row] : bounds[row + 1]], SHINGLE_WORDS)}
-        overlap = float(np.isin(index.runs[item], runs[row], assume_unique=True).mean())
+    for (row, item), passages in sorted(best.items(), key=lambda x: (x[0][0], index.ids[x[0][1]])):
+        words, low, high = index.hashes[item], bounds[row], bounds[row + 1]
+        overlap = 0.0
+        if len(words) >= SHINGLE_WORDS:
+            if row not in runs:
+                runs = {row: shingles(hashes[low:high], SHINGLE_WORDS)}
+            overlap = float(np.isin(index.runs[item], runs[row], assume_unique=True).mean())
+        if overlap < min_overlap:
+            # One changed word breaks five runs, so light edits are told by the words in order.
+            near = (_in_order(words, hashes[max(low, s) : min(high, s + 2 * index.longest)]) for _, s in passages)
+            kept = max(near)
+            # A few words turn up by chance; they count only if none of them is changed.
+            overlap = max(overlap, kept) if len(words) >= SHINGLE_WORDS or kept == 1 else 0.0
         if overlap >= min_overlap:
-            found[row].append({"item_id": index.ids[item], "score": score, "overlap": overlap})
+            found[row].append({"item_id": index.ids[item], "score": max(passages)[0], "overlap": overlap})
     return found
 
 
@@ -174,8 +194,9 @@ def leaked_items(
     """Array of (``item_id``, ``score``, ``overlap``) of the items that a text column holds.
 
     ``items`` has ``item_id`` and ``text``; rows with a null in either are skipped, and so are items
-    of fewer than five words. A text holds an item if it has ``min_overlap`` of the item's
-    five-word runs. Null and empty texts hold nothing, and so do all if there are no items.
+    without a word. A text holds an item if it has ``min_overlap`` of the item's five-word runs, or
+    of its words in order in one passage; items of fewer than five words must be there unchanged.
+    Texts may be of any length, and repeated rows get the same answer. Null and empty texts hold nothing, and so do all if there are no items.
     An id that the items repeat may be named more than once.
     """
 
@@ -183,7 +204,8 @@ def leaked_items(
         @F.arrow_udf(_FOUND)
         def find(texts: pa.Array) -> pa.Array:
             kind = pa.struct([("item_id", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64())])
-            return pa.array(search(texts, index, min_score, min_overlap), pa.list_(kind))
+            found = [row for some in row_slices(texts) for row in search(some, index, min_score, min_overlap)]
+            return pa.array(found, pa.list_(kind))
 
         return find(text)
 

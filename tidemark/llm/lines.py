@@ -77,7 +77,7 @@ def drop_repeated_lines(
         *[c for c in own if c != "text"],
         F.when(F.col("_line_drop").isNull(), F.col("text")).otherwise(rebuilt).alias("text"),
         F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_line_drop"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.size(F.coalesce("_line_drop", F.array().cast("array<int>"))).cast("long").alias("n_dropped"),
     )
 
 

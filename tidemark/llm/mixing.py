@@ -7,12 +7,13 @@ documents lie in seeded order, and its blocks are taken from the front, round af
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.context import checkpoint_dir
-from tidemark.llm.words import word_counts
+from tidemark.llm.words import row_slices, word_counts
 
 BLOCK_WORDS = 32
 SHARD_WORDS = 1 << 20
@@ -26,7 +27,8 @@ def count_words(text: Column) -> Column:
 
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
-        return pa.array(word_counts(texts), pa.int64())
+        counts = [word_counts(some) for some in row_slices(texts)]
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]), pa.int64())
 
     return count(text)
 

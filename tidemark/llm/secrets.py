@@ -53,8 +53,8 @@ RULES = (
     # A block that is cut off before its end is found by its first line.
     Rule(
         "private_key",
-        r"-----BEGIN\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----"
-        r"(?:(?:(?!-----)[\x00-\x7F])*+-----END\x20[A-Z0-9\x20]{0,40}PRIVATE\x20KEY(?:\x20BLOCK)?-----)?",
+        r"-----BEGIN\x20[A-Z0-9\x20]*?PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+        r"(?:(?:(?!-----)[\x00-\x7F])*+-----END\x20[A-Z0-9\x20]*?PRIVATE\x20KEY(?:\x20BLOCK)?-----)?",
         0,
         1,
         ("PRIVATE KEY",),
@@ -71,8 +71,8 @@ RULES = (
     # The scheme is bounded, so that long words without one stay linear.
     Rule(
         "url_password",
-        r"""(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\x00-\x20"'<>/?\#:@\x7F-\xFF]{0,256}:"""
-        r"""([^\x00-\x20"'<>/?\#@\x7F-\xFF]{1,512})@[A-Za-z0-9.\[-]+""",
+        r"""(?<![A-Za-z0-9])[A-Za-z][A-Za-z0-9+.-]{0,30}://[^\x00-\x20"'<>/?\#:@\x7F-\xFF]*+:"""
+        r"""([^\x00-\x20"'<>/?\#@\x7F-\xFF]++)@[A-Za-z0-9.\[-]+""",
         1,
         1,
         ("://",),

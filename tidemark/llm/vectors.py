@@ -42,7 +42,9 @@ class Node:
             self.children, left = [], self.rows
             while len(left):
                 near = ((points[left] - points[left[0]]) ** 2).sum(1) <= (self.radius / 2) ** 2
-                if near.sum() * 8 < LEAF_VECTORS:  # scattered: further levels would be single rows
+                # Scattered rows would make levels of single rows; rows that differ by rounding
+                # only are all near each other at any radius. Both are cut into blocks.
+                if near.sum() * 8 < LEAF_VECTORS or near.sum() == len(self.rows):
                     half = np.array_split(left, -(-len(left) // LEAF_VECTORS))
                     self.children += [Node(points, rows) for rows in half]
                     break

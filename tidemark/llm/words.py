@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -30,6 +32,20 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[first:last], offsets - first
 
 
+def row_slices(texts: pa.Array, max_bytes: int = 4 << 20) -> Iterator[pa.Array]:
+    """Cut a text column into slices of at most ``max_bytes`` of text, or one row.
+
+    Hashes and counts take several times the memory of their texts, so operators work slice by
+    slice and a worker's memory depends on the longest text, not on the size of Arrow batches.
+    """
+    _, offsets = text_buffers(texts)
+    start = 0
+    while start < len(texts):
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1)
+        yield texts.slice(start, stop - start)
+        start = stop
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit reaches every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
