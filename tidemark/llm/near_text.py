@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.context import checkpoint_dir
 from tidemark.llm.components import connected_components
+from tidemark.llm.tables import marked_ids
 from tidemark.llm.words import mix, row_slices, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -134,23 +135,6 @@ def _estimate(a: Column, b: Column, size_a: Column, size_b: Column) -> Column:
     return likeliest(a, b, size_a, size_b)
 
 
-def _hopeful(frame: pd.DataFrame) -> pd.DataFrame:
-    """Members of one bucket whose sketches make a link to another group likely.
-
-    Pairs inside the largest group needn't be looked at, so its members are found from outside.
-    """
-    sizes = frame["n"].to_numpy()
-    registers = np.stack([np.frombuffer(r, np.uint16) for r in frame["registers"]])
-    _, group = np.unique(frame["label"].to_numpy(), return_inverse=True)
-    likely = np.zeros(len(frame), bool)
-    for i in np.flatnonzero(group != np.bincount(group).argmax()):
-        others = np.flatnonzero(group != group[i])
-        near = others[estimate_overlap(registers[i][None], registers[others], sizes[i], sizes[others]) >= MIN_ESTIMATE]
-        likely[near] = True
-        likely[i] |= len(near) > 0
-    return frame.loc[likely, ["key", "x", "y", "node", "label"]]
-
-
 def _link_groups(frame: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     """Confirmed links between the groups of one bucket, one at most for any two groups.
 
@@ -220,22 +204,18 @@ def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
         .where(_estimate(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b")) >= MIN_ESTIMATE)
         .select("node", "hub")
     )
-    likely = likely.checkpoint()
-    paired = likely.select("node").union(likely.select(F.col("hub").alias("node"))).distinct()
-
-    def sets_of(nodes: DataFrame) -> DataFrame:
-        """Full sets of some nodes, each made from the text of one document that has it."""
-        wanted = details.select("node", "doc_id", "n", "registers").join(nodes, "node")
-        # Rows that repeat an id may differ in text, so each set is checked to be the one wanted.
-        return (
-            docs.join(wanted, "doc_id")
-            .select("node", "n", "registers", _set_of(F.col("text"), F.col("node"), shingle_words).alias("items"))
-            .where(F.col("items").isNotNull())
-            .dropDuplicates(["node"])
-        )
-
-    sets = sets_of(paired).checkpoint()
-    one = sets.join(likely, "node").select(
+    wanted = buckets.select("node").distinct().join(details, "node").join(likely, "node", "left").checkpoint()
+    # Rows that repeat an id may differ in text, so each set is checked to be the one wanted.
+    sets = (
+        docs.where(marked_ids(wanted.select("doc_id"), F.col("doc_id")))  # most texts needn't move
+        .join(wanted, "doc_id")
+        .select("doc_id", "node", "hub", "n", "registers", _set_of(F.col("text"), F.col("node"), shingle_words).alias("items"))
+        .where(F.col("items").isNotNull())
+        .dropDuplicates(["doc_id", "node"])
+        .drop("doc_id")
+        .checkpoint()
+    )
+    one = sets.where(F.col("hub").isNotNull()).select(
         F.col("node").alias("a"), F.col("hub").alias("b"), F.col("n").alias("n_a"), F.col("items").alias("items_a")
     )
     other = sets.join(likely.select(F.col("hub").alias("node")).distinct(), "node", "left_semi")
@@ -265,19 +245,9 @@ def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
         labelled.drop("n").join(open_, "key")
         .select("key", "node", "label", F.explode(meets).alias("m"))
         .select("key", "node", "label", "m.x", "m.y")
+        .join(sets.drop("hub"), "node")
     )
-    # Sketches meet first; full sets move only for members that they leave in doubt.
-    doubtful = (
-        pieces.join(details.select("node", "n", "registers"), "node")
-        .groupBy("key", "x", "y")
-        .applyInPandas(_hopeful, "key long, x int, y int, node long, label long")
-        .checkpoint()
-    )
-    more = (
-        doubtful.join(sets_of(doubtful.select("node").distinct()), "node")
-        .groupBy("key", "x", "y")
-        .applyInPandas(lambda f: _link_groups(f, min_percent), "a long, b long")
-    )
+    more = pieces.groupBy("key", "x", "y").applyInPandas(lambda f: _link_groups(f, min_percent), "a long, b long")
     components = connected_components(links.union(more.distinct()))
 
     rooted = distinct.join(components.select(F.col("id").alias("node"), "component"), "node", "left")

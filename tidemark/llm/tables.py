@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.context import checkpoint_dir
 
+MAP_BYTES = 1 << 20
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, write it as Parquet to ``spark.checkpoint.dir`` and read it back.
@@ -20,6 +22,28 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def marked_ids(ids: DataFrame, column: Column) -> Column:
+    """A condition that holds for all ``ids`` (one column) and for few other values of ``column``.
+
+    The ids set bits of a map of one megabyte, which goes into the plan, so that a join against few
+    rows of a large table needn't move the others. With very many ids it holds for every value.
+    """
+    (name,) = ids.columns
+
+    def place(c: Column) -> Column:
+        return F.pmod(F.xxhash64(c), F.lit(MAP_BYTES * 8))
+
+    def bit(c: Column) -> Column:
+        return F.pow(F.lit(2), place(c).bitwiseAND(F.lit(7))).cast("int")
+
+    rows = ids.groupBy(F.shiftright(place(F.col(name)), 3).alias("at")).agg(F.bit_or(bit(F.col(name))).alias("bits"))
+    marks = bytearray(MAP_BYTES)
+    for row in rows.toLocalIterator():
+        marks[row["at"]] = row["bits"]
+    byte = F.substring(F.lit(bytes(marks)), (F.shiftright(place(column), 3) + 1).cast("int"), F.lit(1))
+    return F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit(column)) != 0
+
+
 def numbered(df: DataFrame, *order, name: str = "rank") -> DataFrame:
     """Number all rows 1, 2, 3... in the given order, with a distributed sort.
 
