@@ -69,7 +69,9 @@ def apply_throughput(nodes: DataFrame, totals: DataFrame) -> DataFrame:
 
     Topics match in-cluster on the text after the last ``:`` of the node id,
     connectors in-cluster on their ``resource_id`` attribute, Flink jobs on the
-    qualified name; an unmatched node tries its display name the same way.
+    qualified name; an unmatched node tries its display name the same way. Flink
+    statements report without a cluster, or under several: a job gets the sum. Topics and
+    connectors without a cluster match nothing.
     Returns ``(graph_id, node_id, metrics_records_in, metrics_records_out,
     metrics_bytes_in, metrics_active)`` for matched nodes only.
     """
@@ -87,23 +89,23 @@ def apply_throughput(nodes: DataFrame, totals: DataFrame) -> DataFrame:
         "graph_id",
         "node_id",
         kind.alias("resource_kind"),
-        F.when(kind != "flink_statement", F.col("cluster_id")).alias("match_cluster"),
+        F.when(kind == "flink_statement", F.lit("")).otherwise(F.col("cluster_id")).alias("match_cluster"),
         primary.alias("primary_key"),
         F.col("display_name").alias("fallback_key"),
     )
-    values = F.struct(
-        F.col("records_in").alias("metrics_records_in"),
-        F.col("records_out").alias("metrics_records_out"),
-        F.col("bytes_in").alias("metrics_bytes_in"),
-        F.col("active").alias("metrics_active"),
-    )
-    # Flink statements report without a cluster: key them by name alone.
-    keyed = totals.select(
-        "resource_kind",
-        F.when(F.col("resource_kind") != "flink_statement", F.col("cluster_id")).alias("match_cluster"),
-        F.col("resource").alias("match_key"),
-        values.alias("m"),
-    ).groupBy("resource_kind", "match_cluster", "match_key").agg(F.min("m").alias("m"))
+    statement = F.col("resource_kind") == "flink_statement"
+    keyed = (
+        totals.withColumn("match_cluster", F.when(statement, F.lit("")).otherwise(F.col("cluster_id")))
+        .groupBy("resource_kind", "match_cluster", F.col("resource").alias("match_key"))
+        .agg(
+            F.struct(
+                F.sum("records_in").alias("metrics_records_in"),
+                F.sum("records_out").alias("metrics_records_out"),
+                F.sum("bytes_in").alias("metrics_bytes_in"),
+                F.max("active").alias("metrics_active"),
+            ).alias("m")
+        )
+    )
     on_primary = keyed.select(
         "resource_kind", "match_cluster", F.col("match_key").alias("primary_key"), F.col("m").alias("m1")
     )
@@ -116,14 +118,14 @@ def apply_throughput(nodes: DataFrame, totals: DataFrame) -> DataFrame:
             on_primary.alias("p"),
             (F.col("c.resource_kind") == F.col("p.resource_kind"))
             & (F.col("c.primary_key") == F.col("p.primary_key"))
-            & F.col("c.match_cluster").eqNullSafe(F.col("p.match_cluster")),
+            & (F.col("c.match_cluster") == F.col("p.match_cluster")),
             "left",
         )
         .join(
             on_fallback.alias("f"),
             (F.col("c.resource_kind") == F.col("f.resource_kind"))
             & (F.col("c.fallback_key") == F.col("f.fallback_key"))
-            & F.col("c.match_cluster").eqNullSafe(F.col("f.match_cluster")),
+            & (F.col("c.match_cluster") == F.col("f.match_cluster")),
             "left",
         )
         .select("c.graph_id", "c.node_id", F.coalesce("p.m1", "f.m2").alias("m"))

@@ -195,6 +195,7 @@ def connectors(configs: DataFrame) -> DataFrame:
         external.alias("external"),
         wh_project.alias("wh_project"),
         wh_dataset.alias("wh_dataset"),
+        (F.lower(cls).contains("bigquery") & (wh_project != "") & (wh_dataset != "")).alias("warehouse_tables"),
         (
             cls.rlike(WAREHOUSE_SINK_PATTERN)
             & (direction == "sink")
@@ -211,16 +212,18 @@ def connector_id(env: str | Column, name: str | Column) -> Column:
 def connector_lineage(conns: DataFrame) -> DataFrame:
     """Edges of each connector: source ``external -> connector -> topics`` (produces);
     sink ``topics -> connector`` (consumes) and ``connector -> external`` (produces),
-    the latter skipped for warehouse sinks, which get one table per topic instead."""
+    Warehouse connectors that name a project and a dataset have no external dataset: their
+    data lies in tables of its own."""
     c = connector_id("environment_id", "name")
     x = node_id("confluent", "external_dataset", "environment_id", "external")
     per_topic = conns.select("*", F.explode("topics").alias("topic"))
     t = topic_id("environment_id", "topic")
+    outside = conns.where(~F.col("warehouse_tables"))
     edges = [
-        conns.where(F.col("direction") == "source").select(x.alias("src_id"), c.alias("dst_id"), F.lit("produces").alias("edge_type")),
+        outside.where(F.col("direction") == "source").select(x.alias("src_id"), c.alias("dst_id"), F.lit("produces").alias("edge_type")),
         per_topic.where(F.col("direction") == "source").select(c.alias("src_id"), t.alias("dst_id"), F.lit("produces").alias("edge_type")),
         per_topic.where(F.col("direction") == "sink").select(t.alias("src_id"), c.alias("dst_id"), F.lit("consumes").alias("edge_type")),
-        conns.where((F.col("direction") == "sink") & ~F.col("warehouse_sink")).select(
+        outside.where(F.col("direction") == "sink").select(
             c.alias("src_id"), x.alias("dst_id"), F.lit("produces").alias("edge_type")
         ),
     ]

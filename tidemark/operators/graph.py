@@ -85,12 +85,12 @@ def remove_edges(edges: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     whether an edge with exactly that key existed.
     """
     k = ["graph_id", "src_id", "dst_id", "edge_type"]
-    present = edges.select(*k).distinct().withColumn("_hit", F.lit(True))
-    report = (
-        requests.select(*k)
-        .distinct()
-        .join(present, k, "left")
-        .select(*k, F.coalesce("_hit", F.lit(False)).alias("removed"))
+    # An edge may lack its type or an end, so keys are matched null-safely.
+    present = edges.select(*[F.col(c).alias(f"_{c}") for c in k]).distinct().withColumn("_hit", F.lit(True))
+    asked = requests.select(*k).distinct()
+    report = asked.join(present, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in k], "left").select(
+        *k, F.coalesce("_hit", F.lit(False)).alias("removed")
     )
-    remaining = edges.join(requests.select(*k), k, "left_anti")
+    gone = asked.select(*[F.col(c).alias(f"_{c}") for c in k])
+    remaining = edges.join(gone, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in k], "left_anti")
     return remaining, report

@@ -7,6 +7,8 @@ edges whose two ends are nodes of that graph (:func:`saved_graphs`).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from tidemark.context import output_root
 from tidemark.operators import graph as graph_ops
 from tidemark.operators import traverse
 from tidemark.operators.merge import merge_edge_writes, merge_node_writes
-from tidemark.sources import graph_log
+from tidemark.sources import graph_log, graph_snapshot
 from tidemark.sources.graph_log import saved_graphs
 
 G = "graph_id"
@@ -78,6 +80,27 @@ def read_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# The first load of a refreshed snapshot covers the writes before this time.
+FIRST_LOAD_END = "2026-11-08 00:00:00"
+
+
+def refresh_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the saved graphs up to a day, then bring them up to date with the writes since.
+
+    The snapshot is a new one for each call. Returns per graph the writes that the second step
+    merged and the nodes, kept edges and dangling edges after it.
+    """
+    folder = f"{output_root(spark)}/snapshots/{uuid.uuid4().hex}"
+    changes = graph_log.graph_changes(spark, data_dir)
+    graph_snapshot.refresh_snapshot(changes, folder, until=FIRST_LOAD_END)
+    merged = graph_snapshot.refresh_snapshot(changes, folder)
+    graph, dangling = graph_snapshot.read_snapshot(spark, folder)
+    out = changes.select(G).distinct().join(merged, G, "left")
+    for rows, name in ((graph.nodes, "nodes"), (graph.edges, "edges"), (dangling, "dangling_edges")):
+        out = out.join(rows.groupBy(G).agg(F.count(F.lit(1)).alias(name)), G, "left")
+    return out.select(G, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("new_writes", "nodes", "edges", "dangling_edges")])
+
+
 def write_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every merged graph as node and edge tables and as one JSON document each.
 
@@ -118,9 +141,8 @@ def union_graphs(spark: SparkSession, data_dir: str) -> DataFrame:
         nodes.withColumn(G, F.lit("g-main")), edges.withColumn(G, F.lit("g-main"))
     )
     root = output_root(spark)
-    graph_log.write_graph_tables(merged, f"{root}/graphs")
-    saved = spark.read.parquet(f"{root}/graphs/nodes").where(F.col(G) == "g-main")
-    return saved.select("node_id", "node_type", "display_name", "cluster_id", "tags")
+    graph_log.write_graph_tables(merged, f"{root}/united")
+    return graph_log.read_graph_tables(spark, f"{root}/united").nodes.select("node_id", "node_type", "display_name", "cluster_id", "tags")
 
 
 def remove_edges(spark: SparkSession, data_dir: str) -> DataFrame:

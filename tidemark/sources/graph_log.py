@@ -87,25 +87,33 @@ def saved_graphs(spark: SparkSession, data_dir: str) -> Graph:
 
 
 def write_graph_tables(graph: Graph, path: str) -> None:
-    """Save nodes and edges partitioned by ``graph_id``; a rewrite replaces those graphs only."""
-    graph.nodes.select(*NODE_COLUMNS, "graph_id").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(
-        "graph_id"
-    ).parquet(f"{path}/nodes")
-    graph.edges.select(*EDGE_COLUMNS, "graph_id").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(
-        "graph_id"
-    ).parquet(f"{path}/edges")
+    """Save nodes and edges partitioned by ``graph_id``, in place of all graphs saved there before."""
+    for rows, columns, name in ((graph.nodes, NODE_COLUMNS, "nodes"), (graph.edges, EDGE_COLUMNS, "edges")):
+        (
+            rows.select(*columns, "graph_id")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("graph_id")
+            .parquet(f"{path}/{name}")
+        )
 
 
 def read_graph_tables(spark: SparkSession, path: str) -> Graph:
-    nodes = spark.read.parquet(f"{path}/nodes")
-    edges = spark.read.parquet(f"{path}/edges")
+    # Ids are texts, whatever they look like in folder names.
+    nodes = spark.read.schema(_stored(_NODE_TYPES, NODE_COLUMNS)).parquet(f"{path}/nodes")
+    edges = spark.read.schema(_stored(_EDGE_TYPES, EDGE_COLUMNS)).parquet(f"{path}/edges")
     return Graph(nodes.select("graph_id", *NODE_COLUMNS), edges.select("graph_id", *EDGE_COLUMNS))
 
 
+_COMMON_TYPES = {"attributes": "map<string,string>", "first_seen": "timestamp", "last_seen": "timestamp"}
+_NODE_TYPES = _COMMON_TYPES | {"tags": "array<string>"}
+_EDGE_TYPES = _COMMON_TYPES | {"confidence": "double"}
+
+
+def _stored(types: dict[str, str], columns: tuple[str, ...]) -> str:
+    return ", ".join(f"{c} {types.get(c, 'string')}" for c in (*columns, "graph_id"))
+
+
 _TS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
