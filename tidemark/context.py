@@ -104,6 +104,12 @@ def lasting_folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{output_root(spark)}/{job}/{name}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the file system that holds it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).isDirectory(hpath))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the file system that holds it (any Hadoop scheme)."""
     jvm = spark.sparkContext._jvm

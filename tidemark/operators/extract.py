@@ -6,7 +6,7 @@ nodes or edges. Ids follow ``{system}:{type}:{env}:{qualified_name}``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import sqltext
@@ -445,16 +445,19 @@ def schema_catalog(versions: DataFrame) -> DataFrame:
     )
 
 
-def schema_fields(versions: DataFrame) -> DataFrame:
-    """Top-level fields of every latest schema, in order, with type and description."""
-    latest = latest_schemas(versions).withColumn("kind", F.coalesce("schema_type", F.lit("AVRO")))
-    avro = latest.where(F.col("kind") == "AVRO").select(
-        _schema_node_id().alias("node_id"),
+def top_level_fields(schemas: DataFrame, *keys: str) -> DataFrame:
+    """Top-level fields of Avro and JSON schemas (``schema_type``, ``schema_text``), in order.
+
+    Returns the ``keys`` with ``position``, ``field_name``, ``field_type`` and ``description``.
+    """
+    kind = F.coalesce("schema_type", F.lit("AVRO"))
+    avro = schemas.where(kind == "AVRO").select(
+        *keys,
         F.posexplode(F.from_json("schema_text", "struct<fields:array<map<string,string>>>")["fields"]).alias(
             "position", "f"
         ),
     ).select(
-        "node_id",
+        *keys,
         "position",
         F.col("f")["name"].alias("field_name"),
         F.col("f")["type"].alias("field_type"),
@@ -463,22 +466,72 @@ def schema_fields(versions: DataFrame) -> DataFrame:
         ),
     )
     props = F.from_json("schema_text", "struct<properties:map<string,string>>")["properties"]
-    json_rows = latest.where(F.col("kind") == "JSON").select(
-        _schema_node_id().alias("node_id"), F.posexplode(F.map_entries(props)).alias("position", "e")
+    json_rows = schemas.where(kind == "JSON").select(
+        *keys, F.posexplode(F.map_entries(props)).alias("position", "e")
     ).select(
-        "node_id",
+        *keys,
         "position",
         F.col("e.key").alias("field_name"),
         F.from_json(F.col("e.value"), ATTR_MAP).alias("spec"),
     ).select(
-        "node_id",
+        *keys,
         "position",
         "field_name",
         F.col("spec")["type"].alias("field_type"),
         F.col("spec")["description"].alias("description"),
     )
-    return avro.unionByName(json_rows).select(
-        "node_id", F.col("position").cast("int"), "field_name", "field_type", "description"
+    return avro.unionByName(json_rows).withColumn("position", F.col("position").cast("int"))
+
+
+def schema_fields(versions: DataFrame) -> DataFrame:
+    """Top-level fields of every latest schema, in order, with type and description."""
+    latest = latest_schemas(versions).select(_schema_node_id().alias("node_id"), "schema_type", "schema_text")
+    return top_level_fields(latest, "node_id")
+
+
+def subject_topic_id() -> Column:
+    """Id of the topic that a subject named ``{topic}-value`` or ``{topic}-key`` describes, else null."""
+    topic = F.regexp_replace("subject", r"-(value|key)$", "")
+    return F.when(F.col("subject").rlike(r"-(value|key)$"), topic_id("environment_id", topic))
+
+
+def field_changes(versions: DataFrame) -> DataFrame:
+    """Fields that a schema version removed or retyped, compared with the version before it.
+
+    Protobuf schemas and texts that are no JSON object are passed over. Returns ``schema_id`` of the
+    later version, its ``topic_id``, ``field_name``, ``change``, ``old_type`` and ``new_type``.
+    """
+    subject = ["environment_id", "subject"]
+    readable = ~F.col("schema_type").eqNullSafe("PROTOBUF") & F.from_json("schema_text", ATTR_MAP).isNotNull()
+    last = F.max_by(F.struct("schema_id", "schema_type", "schema_text"), "schema_id").alias("s")
+    used = versions.where(readable).groupBy(*subject, "version").agg(last).select(*subject, "version", "s.*")
+    pairs = used.select(
+        "schema_id",
+        F.lag("schema_id").over(Window.partitionBy(*subject).orderBy("version")).alias("old_id"),
+        subject_topic_id().alias("topic_id"),
+    ).where("old_id is not null")
+    # Where a name repeats in a schema, its first entry counts.
+    fields = (
+        top_level_fields(used, "schema_id")
+        .groupBy("schema_id", "field_name")
+        .agg(F.min_by(F.struct("field_type"), "position").alias("f"))
+    )
+    old = fields.select(F.col("schema_id").alias("old_id"), F.col("field_name").alias("old_name"), F.col("f").alias("old"))
+    new = fields.select(F.col("schema_id").alias("new_id"), "field_name", F.col("f").alias("new"))
+    same = (F.col("schema_id") == F.col("new_id")) & F.col("old_name").eqNullSafe(F.col("field_name"))
+    removed = F.col("new").isNull()
+    return (
+        pairs.join(old, "old_id")
+        .join(new, same, "left")
+        .where(removed | ~F.col("new.field_type").eqNullSafe(F.col("old.field_type")))
+        .select(
+            "schema_id",
+            "topic_id",
+            F.col("old_name").alias("field_name"),
+            F.when(removed, "removed").otherwise("retyped").alias("change"),
+            F.col("old.field_type").alias("old_type"),
+            F.col("new.field_type").alias("new_type"),
+        )
     )
 
 

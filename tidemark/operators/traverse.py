@@ -108,6 +108,30 @@ def bounded_reach(
     return cutter.finish(result)
 
 
+def nearest_sources(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For every label, the nodes it reaches along ``links``, each with its nearest seed.
+
+    ``seeds``: ``(graph_id, node_id, label, source_id)``. All labels are searched together, and a
+    node is kept once per label however many seeds lead to it. Returns ``(graph_id, node_id, label,
+    hops, source_id)``: 0 hops for a seed itself, and the smallest ``source_id`` among the nearest.
+    """
+    cutter = RoundCutter(spark)
+    keys = [G, "node_id", "label"]
+    links = cutter.pin(links)
+    nearest = F.min("source_id").alias("source_id")
+    frontier = cutter.pin(seeds.groupBy(*keys).agg(nearest).withColumn("hops", F.lit(0)))
+    found = frontier
+    hops = 0
+    while cutter.rows:
+        hops += 1
+        step = frontier.join(links, [G, "node_id"]).select(G, F.col("next_id").alias("node_id"), "label", "source_id")
+        fresh = step.join(found, keys, "left_anti").groupBy(*keys).agg(nearest).withColumn("hops", F.lit(hops))
+        frontier = cutter(fresh)
+        if cutter.rows:
+            found = found.unionByName(frontier)
+    return found.select(*keys, "hops", "source_id")
+
+
 def reached_set(spark: SparkSession, links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Every node reachable from any seed, seeds included, to any depth.
 
