@@ -8,7 +8,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from tidemark.operators.events import events_to_nodes
+from tidemark.operators.events import events_to_edges, events_to_nodes
 from tidemark.plans import build, changes, events
 from tidemark.sources.deliver import FolderTransport, deliver
 from tidemark.sources.run_events import parse_run_events
@@ -105,3 +105,20 @@ def test_derived_tables_belong_to_the_nearest_seed(spark):
     seeds = spark.createDataFrame([("a", "e1", "k1"), ("z", "e2", None), ("a", "e3", "k3")], "source_table string, env string, cl string")
     places = {tuple(r) for r in build.table_places(spark, links, seeds).collect()}
     assert places == {("a", "e1", "k1"), ("z", "e2", None), ("b", "e1", "k1"), ("c", "e1", "k1"), ("d", "e2", None)}
+
+
+def test_streams_read_part_files_and_notice_a_replaced_table(spark, smallest, tmp_path):
+    log = read_table(spark, smallest, "run_event_log")
+    folder, half = f"{tmp_path}/run_event_log.parquet", "seq % 2 = 0"
+
+    def check(rows):
+        found = sorted(map(tuple, changes.ingest_run_events(spark, str(tmp_path)).collect()), key=str)
+        wanted = events_to_edges(parse_run_events(rows)[0]).select("src_id", "dst_id", "edge_type").distinct()
+        assert found == sorted(map(tuple, wanted.collect()), key=str)
+
+    log.where(half).repartition(3).write.parquet(folder)
+    check(log.where(half))
+    log.where(f"not {half}").write.mode("append").parquet(folder)  # more files of the same table
+    check(log)
+    log.where("seq % 5 = 0").write.mode("overwrite").parquet(folder)  # another table in its place
+    check(log.where("seq % 5 = 0"))
