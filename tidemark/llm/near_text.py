@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidemark.context import checkpoint_dir
 from tidemark.llm.components import connected_components
-from tidemark.llm.tables import marked_ids
+from tidemark.llm.tables import roughly_among
 from tidemark.llm.words import mix, row_slices, shingles, word_hashes
 
 SHINGLE_WORDS = 5
@@ -207,7 +207,7 @@ def near_texts(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent:
     wanted = buckets.select("node").distinct().join(details, "node").join(likely, "node", "left").checkpoint()
     # Rows that repeat an id may differ in text, so each set is checked to be the one wanted.
     sets = (
-        docs.where(marked_ids(wanted.select("doc_id"), F.col("doc_id")))  # most texts needn't move
+        roughly_among(docs, "doc_id", wanted.select("doc_id"))  # most texts needn't move
         .join(wanted, "doc_id")
         .select("doc_id", "node", "hub", "n", "registers", _set_of(F.col("text"), F.col("node"), shingle_words).alias("items"))
         .where(F.col("items").isNotNull())

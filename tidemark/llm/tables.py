@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.context import checkpoint_dir
 
-MAP_BYTES = 1 << 20
+# Bits of the map that roughly_among broadcasts: 131,072 rows of 64 bits at most.
+MAP_BITS = 1 << 23
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -22,26 +23,23 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def marked_ids(ids: DataFrame, column: Column) -> Column:
-    """A condition that holds for all ``ids`` (one column) and for few other values of ``column``.
+def roughly_among(rows: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is among the ``ids`` (one column), and a few others.
 
-    The ids set bits of a map of one megabyte, which goes into the plan, so that a join against few
-    rows of a large table needn't move the others. With very many ids it holds for every value.
+    The ids set bits of a map of fixed size, which is broadcast, so that a join against few rows of
+    a large table needn't move the others. With very many ids all rows may stay.
     """
-    (name,) = ids.columns
 
     def place(c: Column) -> Column:
-        return F.pmod(F.xxhash64(c), F.lit(MAP_BYTES * 8))
+        return F.pmod(F.xxhash64(c), F.lit(MAP_BITS))
 
     def bit(c: Column) -> Column:
-        return F.pow(F.lit(2), place(c).bitwiseAND(F.lit(7))).cast("int")
-
-    rows = ids.groupBy(F.shiftright(place(F.col(name)), 3).alias("at")).agg(F.bit_or(bit(F.col(name))).alias("bits"))
-    marks = bytearray(MAP_BYTES)
-    for row in rows.toLocalIterator():
-        marks[row["at"]] = row["bits"]
-    byte = F.substring(F.lit(bytes(marks)), (F.shiftright(place(column), 3) + 1).cast("int"), F.lit(1))
-    return F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit(column)) != 0
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place(c).bitwiseAND(F.lit(63)).cast("int"))
+
+    own = F.col(ids.columns[0])
+    marks = ids.groupBy(F.shiftright(place(own), 6).alias("_at")).agg(F.bit_or(bit(own)).alias("_bits"))
+    hit = (F.shiftright(place(F.col(column)), 6) == F.col("_at")) & (F.col("_bits").bitwiseAND(bit(F.col(column))) != 0)
+    return rows.join(F.broadcast(marks), hit, "left_semi")
 
 
 def numbered(df: DataFrame, *order, name: str = "rank") -> DataFrame:
