@@ -148,15 +148,21 @@ def _link_groups(frame: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     ends = np.cumsum(sizes)
     starts = ends - sizes
     _, group = np.unique(frame["label"].to_numpy(), return_inverse=True)
+    largest = group == np.bincount(group).argmax()
+    own = np.zeros(len(known), bool)
     links = []
-    for i in np.flatnonzero(group != np.bincount(group).argmax()):
-        others = np.flatnonzero(group != group[i])
+    for i in np.flatnonzero(~largest):
+        # Pairs outside the largest group meet once; sets of too different a size cannot be linked.
+        meets = largest.copy()
+        meets[i + 1 :] = True
+        fits = 100 * np.minimum(sizes, sizes[i]) >= min_percent * np.maximum(sizes, sizes[i])
+        others = np.flatnonzero(meets & fits & (group != group[i]))
         sure = estimate_overlap(registers[i][None], registers[others], sizes[i], sizes[others])
         others = others[sure >= MIN_ESTIMATE]
         if len(others):
-            own = np.zeros(len(known), bool)
             own[number[starts[i] : ends[i]]] = True
-            common = np.add.reduceat(own[number], starts, dtype=np.int64)[others]
+            common = np.array([np.count_nonzero(own[number[starts[j] : ends[j]]]) for j in others])
+            own[number[starts[i] : ends[i]]] = False
             others = others[100 * common >= min_percent * (sizes[i] + sizes[others] - common)]
             for g, first in zip(*np.unique(group[others], return_index=True)):
                 links.append((nodes[i], nodes[others[first]]))
