@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict, deque
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import traverse
@@ -124,3 +125,26 @@ def test_reach_counts_exact_below_the_bound(spark):
             assert exact and reach == want
         else:
             assert not exact and abs(reach - want) <= max(2, 0.05 * want)
+
+
+@pytest.fixture
+def rounds(monkeypatch):
+    """Column types and row count of every table that a loop stores."""
+    kept = []
+    store = traverse.RoundCutter.__call__
+
+    def keep(self, df, **metrics):
+        out = store(self, df, **metrics)
+        kept.append((dict(df.dtypes), self.rows))
+        return out
+
+    monkeypatch.setattr(traverse.RoundCutter, "__call__", keep)
+    return kept
+
+
+def test_search_rounds_hold_numbers_only(spark, rounds):
+    df = _edge_df(spark, [("a", "b", "p"), ("b", "c", "p")])
+    origins = spark.createDataFrame([("g", "a")], "graph_id string, origin_id string")
+    found = traverse.bounded_reach(spark, traverse.hop_links(df, "down"), origins, None)
+    assert {(r.node_id, r.hops) for r in found.collect()} == {("b", 1), ("c", 2)}
+    assert {t for types, _ in rounds if "hops" in types for t in types.values()} == {"bigint", "int"}
