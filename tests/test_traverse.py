@@ -148,3 +148,11 @@ def test_search_rounds_hold_numbers_only(spark, rounds):
     found = traverse.bounded_reach(spark, traverse.hop_links(df, "down"), origins, None)
     assert {(r.node_id, r.hops) for r in found.collect()} == {("b", 1), ("c", 2)}
     assert {t for types, _ in rounds if "hops" in types for t in types.values()} == {"bigint", "int"}
+
+
+def test_nearest_source_rounds_hold_no_ids(spark, rounds):
+    df = _edge_df(spark, [("a", "c", "p"), ("b", "c", "p")])
+    seeds = spark.createDataFrame([("g", n, "PII", n) for n in "ab"], "graph_id string, node_id string, label string, source_id string")
+    found = traverse.nearest_sources(spark, traverse.hop_links(df, "down"), seeds).collect()
+    assert {(r.node_id, r.hops, r.source_id) for r in found} == {("a", 0, "a"), ("b", 0, "b"), ("c", 1, "a")}
+    assert all(types["node"] == "bigint" for types, _ in rounds if "hops" in types)
