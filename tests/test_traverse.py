@@ -156,3 +156,11 @@ def test_nearest_source_rounds_hold_no_ids(spark, rounds):
     found = traverse.nearest_sources(spark, traverse.hop_links(df, "down"), seeds).collect()
     assert {(r.node_id, r.hops, r.source_id) for r in found} == {("a", 0, "a"), ("b", 0, "b"), ("c", 1, "a")}
     assert all(types["node"] == "bigint" for types, _ in rounds if "hops" in types)
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark, rounds):
+    order = random.Random(3).sample(range(64), 64)
+    pairs = spark.createDataFrame([("g", f"n{a:02d}", f"n{b:02d}") for a, b in zip(order, order[1:])], "graph_id string, a string, b string")
+    assert {r.component_id for r in traverse.weak_components(spark, pairs).collect()} == {"n00"}
+    steps = [types for types, _ in rounds if "old" in types]
+    assert 0 < len(steps) <= 10 and set(steps[0].values()) == {"bigint"}
