@@ -164,3 +164,11 @@ def test_components_of_a_long_chain_take_few_rounds(spark, rounds):
     assert {r.component_id for r in traverse.weak_components(spark, pairs).collect()} == {"n00"}
     steps = [types for types, _ in rounds if "old" in types]
     assert 0 < len(steps) <= 10 and set(steps[0].values()) == {"bigint"}
+
+
+def test_depth_rounds_read_only_what_is_left(spark, rounds):
+    edges = [("r", f"leaf{k}", "p") for k in range(30)] + [("r", "x", "p"), ("x", "y", "p"), ("y", "z", "p")]
+    nodes = spark.createDataFrame([("g", n) for n in sorted({e for s, d, _ in edges for e in (s, d)})], "graph_id string, node_id string")
+    depths = {r.node_id: r.depth for r in traverse.longest_path_depth(spark, nodes, _edge_df(spark, edges)).collect()}
+    assert (depths["r"], depths["leaf3"], depths["z"]) == (0, 1, 3)
+    assert [rows for _, rows in rounds][1:] == [33, 2, 1, 0]
