@@ -59,15 +59,10 @@ def schema_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = saved_graphs(spark, data_dir)
     main = F.col(G) == MAIN_GRAPH
     nodes = graph.nodes.where(main).select(G, "node_id", "node_type")
-    topics = changes.select(F.col("topic_id").alias("node_id")).distinct()
-    origins = nodes.join(topics, "node_id", "left_semi").select(G, F.col("node_id").alias("origin_id"))
-    reached = traverse.bounded_reach(spark, traverse.hop_links(graph.edges.where(main), "down"), origins, None)
-    tables = nodes.where("node_type = 'catalog_table'").select(G, "node_id")
-    counts = (
-        reached.join(tables, [G, "node_id"], "left_semi")
-        .groupBy(F.col("origin_id").alias("topic_id"))
-        .agg(F.count(F.lit(1)).alias("affected_tables"))
-    )
+    # Searched from the tables upwards: a topic may lead to a great many nodes that are no tables.
+    tables = nodes.where("node_type = 'catalog_table'").select(G, F.col("node_id").alias("origin_id"))
+    reached = traverse.bounded_reach(spark, traverse.hop_links(graph.edges.where(main), "up"), tables, None)
+    counts = reached.groupBy(F.col("node_id").alias("topic_id")).agg(F.count(F.lit(1)).alias("affected_tables"))
     return changes.join(counts, "topic_id", "left").select(
         "schema_id", "field_name", "change", "old_type", "new_type",
         F.coalesce("affected_tables", F.lit(0)).alias("affected_tables"),
