@@ -172,3 +172,14 @@ def test_depth_rounds_read_only_what_is_left(spark, rounds):
     depths = {r.node_id: r.depth for r in traverse.longest_path_depth(spark, nodes, _edge_df(spark, edges)).collect()}
     assert (depths["r"], depths["leaf3"], depths["z"]) == (0, 1, 3)
     assert [rows for _, rows in rounds][1:] == [33, 2, 1, 0]
+
+
+def test_small_reaches_store_no_sketches_and_leave_the_rounds_early(spark, rounds):
+    # One chain of 12 nodes and 40 single links: only the chain is left after the first rounds.
+    chain = [(f"c{k:02d}", f"c{k + 1:02d}", "p") for k in range(11)]
+    df = _edge_df(spark, chain + [(f"s{k:02d}", f"t{k:02d}", "p") for k in range(40)] + [("hub", f"t{k:02d}", "p") for k in range(40)])
+    got = {r.node_id: (r.reach, r.exact) for r in traverse.reach_counts(spark, traverse.hop_links(df, "down"), exact_below=20).collect()}
+    assert got["c00"] == (11, True) and got["s07"] == (1, True)
+    assert not got["hub"][1] and abs(got["hub"][0] - 40) <= 2
+    assert {rows for types, rows in rounds if "sketch" in types} == {1}
+    assert [rows for types, rows in rounds if "fresh" in types][:4] == [52, 51, 10, 9]
