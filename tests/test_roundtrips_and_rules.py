@@ -7,12 +7,15 @@ import json
 import os
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import glob_to_regex, uuid5_dns
 from tidemark.operators import events as ev
 from tidemark.operators import publish
+from tidemark.operators.graph import Graph
+from tidemark.operators.merge import merge_edge_writes, merge_node_writes, node_writes_from
 from tidemark.sources import graph_log, run_events
 from tidemark.streaming import audit
 
@@ -34,6 +37,28 @@ def test_saved_tables_and_documents_round_trip(spark, smallest):
         assert _sorted(back.edges, "graph_id", "src_id", "dst_id", "edge_type") == want_edges
 
 
+def test_many_tasks_write_one_document(spark):
+    nodes = [(g, f"n{k:03d}") for g in ("a", "b") for k in range(200)]
+    writes = spark.createDataFrame([(g, 1, n) for g, n in nodes], "graph_id string, seq long, node_id string")
+    edges = spark.createDataFrame([("a", 1, "add_edge", "n000", "n001", t) for t in (None, "produces")], "graph_id string, seq long, op string, src_id string, dst_id string, edge_type string")
+    edges = edges.selectExpr("*", "1D confidence", "map('k', 'v') attributes", "timestamp'2026-11-01' first_seen", "timestamp'2026-11-01' last_seen")
+    graph = Graph(merge_node_writes(node_writes_from(writes)), merge_edge_writes(edges))
+    root = tempfile.mkdtemp(prefix="documents-")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        graph_log.write_graph_documents(graph, root)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = {g: sorted(Path(root, f"graph_id={g}").glob("part-*")) for g in ("a", "b")}
+    assert len(files["a"]) > 1
+    documents = {g: json.loads("".join(f.read_text() for f in parts)) for g, parts in files.items()}
+    assert [(g, n["node_id"]) for g, d in documents.items() for n in d["nodes"]] == nodes
+    assert [e["edge_type"] for e in documents["a"]["edges"]] == [None, "produces"] and documents["b"]["edges"] == []
+    back = graph_log.read_graph_documents(spark, root)
+    assert _sorted(back.nodes, "graph_id", "node_id") == _sorted(graph.nodes, "graph_id", "node_id")
+    assert _sorted(back.edges, "edge_type") == _sorted(graph.edges, "edge_type")
+
+
 def test_uuid5_matches_python(spark):
     names = ["confluent:connector:env-1:a", "identity:x:ü:名", ""]
     got = [r.u for r in spark.createDataFrame([(n,) for n in names], "n string").select(uuid5_dns("n").alias("u")).collect()]
