@@ -183,3 +183,20 @@ def test_small_reaches_store_no_sketches_and_leave_the_rounds_early(spark, round
     assert not got["hub"][1] and abs(got["hub"][0] - 40) <= 2
     assert {rows for types, rows in rounds if "sketch" in types} == {1}
     assert [rows for types, rows in rounds if "fresh" in types][:4] == [52, 51, 10, 9]
+
+
+def test_late_search_rounds_read_no_more_tables_than_early_ones(spark, monkeypatch):
+    files = []
+    store = traverse.RoundCutter.__call__
+
+    def count(self, df, **metrics):
+        if "hops" in df.columns:
+            files.append(len(df.inputFiles()))
+        return store(self, df, **metrics)
+
+    monkeypatch.setattr(traverse.RoundCutter, "__call__", count)
+    df = _edge_df(spark, [(f"n{k:02d}", f"n{k + 1:02d}", "p") for k in range(24)])
+    origins = spark.createDataFrame([("g", "n00")], "graph_id string, origin_id string")
+    found = traverse.bounded_reach(spark, traverse.hop_links(df, "down"), origins, None)
+    assert {r.node_id: r.hops for r in found.collect()} == {f"n{k:02d}": k for k in range(1, 25)}
+    assert max(files[16:24]) <= max(files[8:16])
