@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import json_attributes
 from tidemark.operators import graph as graph_ops
 from tidemark.operators.merge import merge_edge_writes, merge_node_writes
+from tidemark.sources import graph_log, graph_snapshot
 
 T = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
 
@@ -91,3 +92,19 @@ def test_resolve_validate_and_remove(spark):
     )
     assert {(r.src_id, r.removed) for r in report.collect()} == {("a", True), ("x", False)}
     assert {r.edge_type for r in remaining.where(F.col("dst_id") == "b").collect()} == {"produces"}
+
+
+def _plan(frame):
+    return frame._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_edge_keys_alone_are_merged_without_looking_for_first_writes(spark, smallest):
+    live = merge_edge_writes(graph_log.edge_writes(graph_log.graph_changes(spark, smallest)))
+    assert "Join" in _plan(live)
+    assert "Join" not in _plan(live.select("graph_id", "src_id", "dst_id"))
+
+
+def test_snapshots_compare_keys_as_one_value(spark, smallest):
+    writes = graph_log.edge_writes(graph_log.graph_changes(spark, smallest))
+    kept = graph_snapshot.deciding_edge_writes(writes)
+    assert "<=>" not in _plan(kept) and kept.count() > 0

@@ -200,3 +200,12 @@ def test_late_search_rounds_read_no_more_tables_than_early_ones(spark, monkeypat
     found = traverse.bounded_reach(spark, traverse.hop_links(df, "down"), origins, None)
     assert {r.node_id: r.hops for r in found.collect()} == {f"n{k:02d}": k for k in range(1, 25)}
     assert max(files[16:24]) <= max(files[8:16])
+
+
+def test_component_rounds_hold_only_links_between_groups(spark, rounds):
+    # The numbers of a chain rise along it; each round leaves far fewer links than the one before.
+    pairs = spark.createDataFrame([("g", f"n{k:03d}", f"n{k + 1:03d}") for k in range(200)] + [("g", "z", "z")], "graph_id string, a string, b string")
+    found = {r.node_id: r.component_id for r in traverse.weak_components(spark, pairs).collect()}
+    assert found == {f"n{k:03d}": "n000" for k in range(201)} | {"z": "z"}
+    links = [rows for types, rows in rounds if set(types) == {"a", "b"}]
+    assert sum(links[1:]) < links[0] and links[-1] == 0

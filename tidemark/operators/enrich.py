@@ -64,6 +64,10 @@ def throughput(points: DataFrame, window_start: str, window_end: str) -> DataFra
     )
 
 
+# The node attributes that apply_throughput reads.
+THROUGHPUT_ATTRIBUTES = ("resource_id",)
+
+
 def apply_throughput(nodes: DataFrame, totals: DataFrame) -> DataFrame:
     """Last-hour totals for topic, connector and Flink job nodes that match a resource.
 

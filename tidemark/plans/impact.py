@@ -93,7 +93,7 @@ def failed_job_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that went in and out of each pipeline's nodes during the last hour."""
-    graph = saved_graphs(spark, data_dir)
+    graph = saved_graphs(spark, data_dir, enrich.THROUGHPUT_ATTRIBUTES)
     members = graphs.flow_components(spark, graph.edges)
     flows = enrich.apply_throughput(graph.nodes, last_hour_throughput(spark, data_dir))
     total = [
