@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.context import path_exists
+from tidemark.context import RoundCutter, path_exists
 from tidemark.operators.graph import Graph, resolve_edges
 from tidemark.operators.merge import STICKY_NODE_COLUMNS, merge_edge_writes, merge_node_writes
 from tidemark.sources.graph_log import edge_writes, node_writes
@@ -42,17 +42,17 @@ def deciding_edge_writes(writes: DataFrame) -> DataFrame:
 
     All later additions stay: a removal that arrives late may lie between any two of them.
     """
+    key = F.struct(*EDGE_KEY).alias("_key")  # never null, so keys with a null in them match too
     removal = F.when(F.col("op") == "remove_edge", F.col("seq"))
-    removed = writes.groupBy(*[F.col(c).alias(f"_{c}") for c in EDGE_KEY]).agg(F.max(removal).alias("_removed"))
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in EDGE_KEY]
+    removed = writes.select(key, removal.alias("_seq")).groupBy("_key").agg(F.max("_seq").alias("_removed"))
     late = F.col("_removed").isNull() | (F.col("seq") >= F.col("_removed"))
-    return writes.join(removed, same).where(late).select(*writes.columns)
+    return writes.select("*", key).join(removed, "_key").where(late).select(*writes.columns)
 
 
 def _named(rows: DataFrame, keys: DataFrame, columns: list[str], how: str) -> DataFrame:
     """Rows whose key is among ``keys`` (``left_semi``) or isn't (``left_anti``), nulls included."""
-    keys = keys.select(*[F.col(c).alias(f"_{c}") for c in columns]).distinct()
-    return rows.join(keys, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns], how)
+    key = F.struct(*columns).alias("_key")
+    return rows.select("*", key).join(keys.select(key).distinct(), "_key", how).select(*rows.columns)
 
 
 def latest_version(spark: SparkSession, folder: str) -> int:
@@ -94,7 +94,8 @@ def refresh_snapshot(changes: DataFrame, folder: str, until: str | None = None)
         new = new.where(F.col("written_at") >= F.lit(since))
     if until is not None:
         new = new.where(F.col("written_at") < F.to_timestamp(F.lit(until)))
-    new = new.checkpoint()
+    cutter = RoundCutter(spark)
+    new = cutter.pin(new)  # by columns, of which every step reads only its own
     counts = new.groupBy("graph_id").agg(F.count(F.lit(1)).alias("new_writes"))
     newest = new.agg(F.max("written_at") + F.expr("INTERVAL 1 MICROSECOND")).first()[0]
     if newest is None:
@@ -112,7 +113,7 @@ def refresh_snapshot(changes: DataFrame, folder: str, until: str | None = None)
         if version:
             stored = spark.read.parquet(f"{old}/{log}")
             writes = writes.unionByName(_named(stored, named, keys[log], "left_semi"))
-        writes = writes.checkpoint()
+        writes = cutter.pin(writes)
         decided, rows = deciding(writes), merge(writes)
         if version:
             decided = decided.unionByName(_named(stored, named, keys[log], "left_anti"))
