@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import tempfile
 from datetime import datetime, timedelta
 
 import pytest
 
 from tidemark.operators.events import events_to_edges, events_to_nodes
+from tidemark.operators.graph import Graph
 from tidemark.plans import build, changes, events
 from tidemark.sources.deliver import FolderTransport, deliver
 from tidemark.sources.run_events import parse_run_events
@@ -122,3 +124,23 @@ def test_streams_read_part_files_and_notice_a_replaced_table(spark, smallest, tm
     check(log)
     log.where("seq % 5 = 0").write.mode("overwrite").parquet(folder)  # another table in its place
     check(log.where("seq % 5 = 0"))
+
+
+def test_bursts_share_a_rebuild_until_a_table_changes(spark, smallest, tmp_path, monkeypatch):
+    for name in os.listdir(smallest):
+        os.symlink(f"{smallest}/{name}", f"{tmp_path}/{name}")
+    built = []
+
+    def build_graph(spark, data_dir):
+        built.append(data_dir)
+        topics = read_table(spark, data_dir, "topic_inventory").select("topic_name")
+        return Graph(topics, topics), None, None
+
+    monkeypatch.setattr(changes, "build_graph", build_graph)
+    rebuild = changes.estate_rebuild(spark, str(tmp_path))
+    before = rebuild()[0].count()
+    assert rebuild()[0].count() == before and len(built) == 1
+    topics = read_table(spark, smallest, "topic_inventory")
+    os.unlink(f"{tmp_path}/topic_inventory.parquet")  # the link that this test made
+    topics.union(topics).write.parquet(f"{tmp_path}/topic_inventory.parquet")
+    assert rebuild()[0].count() == 2 * before and len(built) == 2
