@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -75,26 +74,27 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str
     reach the driver. Ties are broken by code, so reruns agree.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, tuple[list, list]] = {}
         for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                codes, counts = held.setdefault(lang, ([], []))
-                for text in texts:
-                    grams, number = ngram_counts(text)
-                    codes.append(grams)
-                    counts.append(number)
-                    if len(codes) >= 256:
-                        grams, number = _summed(codes, counts)
-                        codes[:], counts[:] = [grams], [number]
+            # One text at a time, as a whole batch of Python strings takes several times its memory.
+            for lang, text in zip(batch.column("lang"), batch.column("text")):
+                codes, counts = held.setdefault(lang.as_py(), ([], []))
+                grams, number = ngram_counts(text.as_py())
+                codes.append(grams)
+                counts.append(number)
+                if len(codes) >= 64:
+                    grams, number = _summed(codes, counts)
+                    codes[:], counts[:] = [grams], [number]
         for lang, parts in held.items():
             grams, number = _summed(*parts)
-            yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": number})
+            columns = [pa.array([lang] * len(grams), pa.string()), pa.array(grams.astype(np.int64)), pa.array(number, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
 
     counted = (
         labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
         .select("lang", "text")
-        .mapInPandas(count, "lang string, gram long, n long")
+        .mapInArrow(count, "lang string, gram long, n long")
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )

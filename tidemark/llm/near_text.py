@@ -32,6 +32,7 @@ _SPACING, _RATE, _TOP = 1.001, 20.0, (1 << 16) - 2
 _FACTORS = (mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(1001, 1001 + REGISTERS, dtype=np.uint64)).astype(np.uint32)
 _CHUNK = 512
+_LOOKED_UP = 1 << 16
 
 
 def sketch(items: np.ndarray) -> np.ndarray:
@@ -143,8 +144,13 @@ def _link_groups(frame: pd.DataFrame, min_percent: int) -> pd.DataFrame:
     """
     sizes, nodes = frame["n"].to_numpy(), frame["node"].to_numpy()
     registers = np.stack([np.frombuffer(r, np.uint16) for r in frame["registers"]])
-    items = np.concatenate([np.frombuffer(s, np.uint64) for s in frame["items"]])
-    known, number = np.unique(items, return_inverse=True)
+    # Numbers of half the size stand for the shingles; the sets themselves are let go before comparing.
+    items = np.concatenate([np.frombuffer(s, np.uint64) for s in frame.pop("items")])
+    known = np.unique(items)
+    number = np.empty(len(items), np.int32)
+    for at in range(0, len(items), _LOOKED_UP):
+        number[at : at + _LOOKED_UP] = np.searchsorted(known, items[at : at + _LOOKED_UP])
+    del items
     ends = np.cumsum(sizes)
     starts = ends - sizes
     _, group = np.unique(frame["label"].to_numpy(), return_inverse=True)
