@@ -140,7 +140,8 @@ def language_of(text: Column, profiles: dict[str, np.ndarray], size: int = PROFI
             [pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"]
         )
 
-    return nearest(text)
+    # If it were deterministic, filtering by the result would read texts twice, in workers of their own.
+    return nearest.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,7 +112,8 @@ def _set_of(text: Column, node: Column, size: int) -> Column:
         pairs = zip(_sets(texts, size), nodes.to_pylist())
         return pa.array([items.tobytes() if _node(items) == node else None for items, node in pairs], pa.binary())
 
-    return make(text, node)
+    # If it were deterministic, filtering by the sets would make them twice, in workers of their own.
+    return make.asNondeterministic()(text, node)
 
 
 def _common(a: Column, b: Column) -> Column:
